@@ -1,0 +1,227 @@
+"""Reference SQL (DuckDB dialect) stating what each job returns.
+
+Written independently of the Spark plans, over the landing tables registered
+as views under their own names, with the session time zone set to UTC. The
+tests compare each job's Spark result with its statement here. Common table
+expressions are composed from the fragments below; per-run jobs resolve their
+default run in SQL exactly as the Spark jobs do.
+"""
+
+# Runs folded from the append-only ledger: the row with the latest modified
+# wins; on ties a non-NULL success beats NULL and false beats true.
+LEDGER = """
+ledger AS (
+  SELECT id, job_definition_id, created, success,
+         CASE WHEN success IS NOT NULL THEN modified END AS ended,
+         CASE WHEN success THEN 'succeeded' WHEN NOT success THEN 'failed' ELSE 'open' END AS status
+  FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY id
+      ORDER BY modified DESC,
+               CASE WHEN success IS NULL THEN 0 WHEN success THEN 1 ELSE 2 END DESC,
+               job_definition_id DESC NULLS LAST, created DESC) AS rn
+    FROM (SELECT DISTINCT * FROM job_runs)
+  ) WHERE rn = 1
+),
+ok_runs AS (SELECT id AS job_run_id, created AS run_created FROM ledger WHERE status = 'succeeded')"""
+
+# Candle bodies: distinct landed rows, decoded when they are a JSON object.
+CANDLE_PAYLOADS = """
+lc_rows AS (SELECT DISTINCT job_run_id, symbol, from_ts, to_ts, data FROM landed_candles),
+lc_dec AS (
+  SELECT job_run_id, symbol, from_ts, to_ts, data,
+         (data IS NOT NULL AND json_valid(data) AND json_type(data) = 'OBJECT') AS ok
+  FROM lc_rows
+),
+lc_arr AS (
+  SELECT job_run_id, symbol, from_ts, to_ts,
+         json_extract_string(data, '$.s') AS status,
+         CAST(json_extract(data, '$.t') AS BIGINT[]) AS t,
+         CAST(json_extract(data, '$.o') AS DOUBLE[]) AS o,
+         CAST(json_extract(data, '$.h') AS DOUBLE[]) AS h,
+         CAST(json_extract(data, '$.l') AS DOUBLE[]) AS l,
+         CAST(json_extract(data, '$.c') AS DOUBLE[]) AS c,
+         CAST(json_extract(data, '$.v') AS DOUBLE[]) AS v
+  FROM lc_dec WHERE ok
+),
+lc_check AS (
+  SELECT *, coalesce(len(t), 0) AS n_bars,
+         CASE WHEN coalesce(len(t), 0) = 0 THEN NULL
+              WHEN coalesce(len(o), 0) <> coalesce(len(t), 0) THEN 'open'
+              WHEN coalesce(len(h), 0) <> coalesce(len(t), 0) THEN 'high'
+              WHEN coalesce(len(l), 0) <> coalesce(len(t), 0) THEN 'low'
+              WHEN coalesce(len(c), 0) <> coalesce(len(t), 0) THEN 'close'
+              WHEN coalesce(len(v), 0) <> coalesce(len(t), 0) THEN 'volume'
+         END AS mismatch
+  FROM lc_arr
+),
+lc_single AS (
+  SELECT k.* FROM lc_check k
+  JOIN (SELECT job_run_id, symbol FROM lc_rows GROUP BY ALL HAVING count(*) = 1) s
+    USING (job_run_id, symbol)
+  WHERE k.mismatch IS NULL AND k.n_bars > 0
+),
+bars AS (
+  SELECT job_run_id, symbol, CAST(i - 1 AS INTEGER) AS position,
+         to_timestamp(t[i]) AS "timestamp",
+         CAST(coalesce(o[i], 0) AS FLOAT) AS open,
+         CAST(coalesce(h[i], 0) AS FLOAT) AS high,
+         CAST(coalesce(l[i], 0) AS FLOAT) AS low,
+         CAST(coalesce(c[i], 0) AS FLOAT) AS close,
+         CAST(coalesce(v[i], 0) AS FLOAT) AS volume
+  FROM lc_single, LATERAL generate_series(1, n_bars) AS g(i)
+),
+lww AS (
+  SELECT job_run_id, symbol, "timestamp", open, high, low, close, volume FROM (
+    SELECT *, row_number() OVER (PARTITION BY job_run_id, symbol, "timestamp" ORDER BY position DESC) AS rn
+    FROM bars) WHERE rn = 1
+)"""
+
+
+def _replay(name: str, offers: str, runs: str, keys: str, values: list[str]) -> str:
+    """CTEs ``{name}_hist`` (every applied offer with its action) and
+    ``{name}_state`` (the table after the applied runs)."""
+    differs = " OR ".join(f"{v} IS DISTINCT FROM prev_{v}" for v in values)
+    lags = ", ".join(
+        f"lag({v}) OVER (PARTITION BY {keys} ORDER BY run_created, job_run_id) AS prev_{v}" for v in values
+    )
+    vals = ", ".join(values)
+    return f"""
+{name}_offers AS (SELECT o.*, r.run_created FROM {offers} o JOIN {runs} r USING (job_run_id)),
+{name}_lagged AS (
+  SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY run_created, job_run_id) AS nth,
+         min(run_created) OVER (PARTITION BY {keys}) AS first_created, {lags}
+  FROM {name}_offers
+),
+{name}_hist AS (
+  SELECT *, CASE WHEN nth = 1 THEN 'inserted' WHEN {differs} THEN 'updated' ELSE 'unchanged' END AS action
+  FROM {name}_lagged
+),
+{name}_state AS (
+  SELECT job_run_id, {keys}, {vals}, first_created AS created, run_created AS modified FROM (
+    SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY run_created DESC, job_run_id DESC) AS rk
+    FROM {name}_hist WHERE action <> 'unchanged') WHERE rk = 1
+)"""
+
+
+MEASURES = ["open", "high", "low", "close", "volume"]
+PROFILE_VALUES = [
+    "country", "currency", "exchange", "name", "ticker", "ipo", "market_capitalization",
+    "shares_outstanding", "logo", "phone", "web_url", "industry",
+]
+
+CANDLE_REPLAY = _replay("cc", "lww", "ok_runs", 'symbol, "timestamp"', MEASURES)
+
+# Listing entries: distinct landed rows, symbol from the JSON; a run whose
+# listing repeats a symbol offers nothing.
+SYMBOL_OFFERS = """
+ls_rows AS (SELECT DISTINCT job_run_id, symbol AS col_symbol, data FROM landed_symbols),
+ls_dec AS (
+  SELECT job_run_id, json_extract_string(data, '$.symbol') AS symbol,
+         json_extract_string(data, '$.displaySymbol') AS display_symbol,
+         json_extract_string(data, '$.description') AS description
+  FROM ls_rows WHERE data IS NOT NULL AND json_valid(data) AND json_type(data) = 'OBJECT'
+),
+ls_valid AS (SELECT * FROM ls_dec WHERE symbol IS NOT NULL AND symbol <> ''),
+ls_broken AS (SELECT DISTINCT job_run_id FROM ls_valid GROUP BY job_run_id, symbol HAVING count(*) > 1),
+sym_offers AS (
+  SELECT job_run_id, symbol, coalesce(display_symbol, '') AS display_symbol, coalesce(description, '') AS description
+  FROM ls_valid WHERE job_run_id NOT IN (SELECT job_run_id FROM ls_broken)
+)"""
+
+SYMBOL_REPLAY = _replay("cs", "sym_offers", "ok_runs", "symbol", ["display_symbol", "description"])
+
+# Profiles: distinct landed rows with a JSON-object body; one body per
+# (run, symbol); absent texts '', absent numbers 0, real dates only.
+PROFILE_OFFERS = """
+lp_rows AS (SELECT DISTINCT job_run_id, symbol, data FROM landed_profiles),
+lp_single AS (
+  SELECT * FROM lp_rows
+  WHERE (job_run_id, symbol) IN (SELECT job_run_id, symbol FROM lp_rows GROUP BY ALL HAVING count(*) = 1)
+    AND data IS NOT NULL AND json_valid(data) AND json_type(data) = 'OBJECT'
+),
+prof_offers AS (
+  SELECT job_run_id, symbol,
+    coalesce(json_extract_string(data, '$.country'), '') AS country,
+    coalesce(json_extract_string(data, '$.currency'), '') AS currency,
+    coalesce(json_extract_string(data, '$.exchange'), '') AS exchange,
+    coalesce(json_extract_string(data, '$.name'), '') AS name,
+    coalesce(json_extract_string(data, '$.ticker'), '') AS ticker,
+    CASE WHEN regexp_full_match(json_extract_string(data, '$.ipo'), '\\d{4}-\\d{2}-\\d{2}')
+         THEN try_strptime(json_extract_string(data, '$.ipo'), '%Y-%m-%d')::DATE END AS ipo,
+    CAST(coalesce(CAST(json_extract(data, '$.marketCapitalization') AS DOUBLE), 0) AS FLOAT) AS market_capitalization,
+    CAST(coalesce(CAST(json_extract(data, '$.shareOutstanding') AS DOUBLE), 0) AS FLOAT) AS shares_outstanding,
+    coalesce(json_extract_string(data, '$.logo'), '') AS logo,
+    coalesce(json_extract_string(data, '$.phone'), '') AS phone,
+    coalesce(json_extract_string(data, '$.weburl'), '') AS web_url,
+    coalesce(json_extract_string(data, '$.finnhubIndustry'), '') AS industry
+  FROM lp_single
+)"""
+
+PROFILE_REPLAY = _replay("cp", "prof_offers", "ok_runs", "symbol", PROFILE_VALUES)
+
+
+def _with(*parts: str) -> str:
+    return "WITH " + ",".join(parts) + "\n"
+
+
+CURRENT_CANDLES = _with(LEDGER, CANDLE_PAYLOADS, CANDLE_REPLAY) + "SELECT * FROM cc_state"
+
+CURRENT_SYMBOLS = _with(LEDGER, SYMBOL_OFFERS, SYMBOL_REPLAY) + "SELECT * FROM cs_state"
+
+CURRENT_PROFILES = _with(LEDGER, PROFILE_OFFERS, PROFILE_REPLAY) + "SELECT * FROM cp_state"
+
+# Trailing statistics in join form: each candle joined with its band.
+ROLLING_52WK = _with(LEDGER, CANDLE_PAYLOADS, CANDLE_REPLAY) + """
+SELECT a.symbol, a."timestamp", a.open, a.high, a.low, a.close, a.volume, a.created, a.modified,
+       max(b.high) AS high_52wk, min(b.low) AS low_52wk,
+       CAST(avg(CAST(b.volume AS DOUBLE)) AS FLOAT) AS volume_52wk_avg,
+       CAST(count(*) AS INTEGER) AS timestamp_52wk_count
+FROM cc_state a JOIN cc_state b
+  ON a.symbol = b.symbol AND b."timestamp" BETWEEN a."timestamp" - INTERVAL 31449600 SECOND AND a."timestamp"
+GROUP BY ALL"""
+
+TRAILING_BAND_JOIN = _with(LEDGER, CANDLE_PAYLOADS, CANDLE_REPLAY) + """
+SELECT a.symbol, a."timestamp" AS anchor_timestamp, b."timestamp" AS lag_timestamp,
+       b.high AS lag_high, b.low AS lag_low, b.volume AS lag_volume
+FROM cc_state a JOIN cc_state b
+  ON a.symbol = b.symbol AND b."timestamp" BETWEEN a."timestamp" - INTERVAL 31449600 SECOND AND a."timestamp\""""
+
+NEW_52WK_HIGHS = _with(LEDGER, CANDLE_PAYLOADS, CANDLE_REPLAY) + """
+SELECT a.symbol, a."timestamp", a.high, max(b.high) AS previous_high
+FROM cc_state a JOIN cc_state b
+  ON a.symbol = b.symbol AND b."timestamp" >= a."timestamp" - INTERVAL 31449600 SECOND AND b."timestamp" < a."timestamp"
+WHERE a.high IS NOT NULL
+GROUP BY ALL
+HAVING max(b.high) IS NOT NULL AND a.high > max(b.high)"""
+
+LATEST_CANDLES = _with(LEDGER, CANDLE_PAYLOADS, CANDLE_REPLAY) + """
+SELECT symbol, max("timestamp") AS latest_timestamp FROM cc_state GROUP BY symbol"""
+
+REPORT_STOCKS = _with(LEDGER, SYMBOL_OFFERS, SYMBOL_REPLAY) + """
+SELECT symbol, display_symbol, description, created, modified FROM cs_state"""
+
+REPORT_CANDLES = _with(LEDGER, CANDLE_PAYLOADS, CANDLE_REPLAY) + """
+SELECT symbol, "timestamp", open, high, low, close, volume, created, modified FROM cc_state"""
+
+REPORT_COMPANY_PROFILES = _with(LEDGER, PROFILE_OFFERS, PROFILE_REPLAY) + """
+SELECT * EXCLUDE (job_run_id) FROM cp_state"""
+
+# The default run of per-run candle jobs: the last run, in run order, with
+# landed candle rows.
+LAST_CANDLE_RUN = """
+target AS (
+  SELECT l.id AS job_run_id, l.created AS run_created FROM ledger l
+  WHERE l.id IN (SELECT job_run_id FROM landed_candles)
+  QUALIFY row_number() OVER (ORDER BY l.created DESC, l.id DESC) = 1
+)"""
+
+CANDLES_AS_OF_RUN = _with(
+    LEDGER, LAST_CANDLE_RUN, CANDLE_PAYLOADS,
+    """
+asof_runs AS (
+  SELECT o.* FROM ok_runs o, target t
+  WHERE (o.run_created, o.job_run_id) <= (t.run_created, t.job_run_id)
+)""",
+    _replay("ca", "lww", "asof_runs", 'symbol, "timestamp"', MEASURES),
+) + "SELECT * FROM ca_state"
