@@ -102,3 +102,69 @@ class LoadContext:
     def current_profiles(self, runs: DataFrame | None = None) -> DataFrame:
         runs = self.applied_runs() if runs is None else runs
         return history.current_state(self.profile_replay(runs), SYMBOL_KEYS, PROFILE_VALUE_COLUMNS)
+
+
+class RunScope:
+    """One run R applied after the successful runs ordered before it, R being
+    treated as successful. Replays here are restricted to what R touches:
+    the keys it offers, or the symbols it changes."""
+
+    def __init__(self, ctx: LoadContext, run: RunRef):
+        self.ctx = ctx
+        self.run = run
+
+    @cached_property
+    def runs_through(self) -> DataFrame:
+        return self.ctx.applied_runs(upto=self.run, include=self.run)
+
+    @cached_property
+    def runs_before(self) -> DataFrame:
+        return self.ctx.applied_runs(upto=self.run, strictly_before=True)
+
+    def _own(self, offers: DataFrame, keys) -> DataFrame:
+        """Offers of every run, for the keys R offers."""
+        mine = offers.where(F.col("job_run_id") == F.lit(self.run.id)).select(*keys).distinct()
+        return offers.join(mine, list(keys), "left_semi")
+
+    def actions(self, kind: str) -> DataFrame:
+        """R's offered rows with their action against the state before R."""
+        offers, keys, values = self._spec(kind)
+        replayed = history.replay(self._own(offers, keys), self.runs_through, keys, values)
+        return replayed.where(F.col("job_run_id") == F.lit(self.run.id))
+
+    def _spec(self, kind: str):
+        if kind == "candles":
+            return self.ctx.candle_offers, CANDLE_KEYS, MEASURE_COLUMNS
+        if kind == "symbols":
+            return self.ctx.symbol_offers, SYMBOL_KEYS, SYMBOL_VALUE_COLUMNS
+        if kind == "profiles":
+            return self.ctx.profile_offers, SYMBOL_KEYS, PROFILE_VALUE_COLUMNS
+        raise ValueError(kind)
+
+    @cached_property
+    def candle_actions(self) -> DataFrame:
+        return self.actions("candles")
+
+    @cached_property
+    def changed_candle_keys(self) -> DataFrame:
+        """Keys R inserts or updates (symbol, timestamp)."""
+        return self.candle_actions.where(F.col("action") != history.UNCHANGED).select(*CANDLE_KEYS)
+
+    @cached_property
+    def changed_symbols(self) -> DataFrame:
+        return self.changed_candle_keys.select("symbol").distinct()
+
+    def _symbol_offers(self) -> DataFrame:
+        return self.ctx.candle_offers.join(self.changed_symbols, "symbol", "left_semi")
+
+    @cached_property
+    def candles_after(self) -> DataFrame:
+        """Candle state after R, for the symbols R changes."""
+        replayed = history.replay(self._symbol_offers(), self.runs_through, CANDLE_KEYS, MEASURE_COLUMNS)
+        return history.current_state(replayed, CANDLE_KEYS, MEASURE_COLUMNS)
+
+    @cached_property
+    def candles_before(self) -> DataFrame:
+        """Candle state before R, for the symbols R changes."""
+        replayed = history.replay(self._symbol_offers(), self.runs_before, CANDLE_KEYS, MEASURE_COLUMNS)
+        return history.current_state(replayed, CANDLE_KEYS, MEASURE_COLUMNS)
