@@ -48,8 +48,9 @@ def replay(
     Output, one row per (key, applied run): job_run_id, run_created, keys,
     values, ``action`` (inserted, updated, unchanged), ``first_run_id`` and
     ``first_created`` (the inserting run), ``last_change`` (struct of the run
-    id, created time and values of the latest insert or update so far) and
-    ``is_last`` (the key's last applied offer).
+    id, created time and values of the latest insert or update so far),
+    ``prev_change`` (the same before this offer) and ``is_last`` (the key's
+    last applied offer).
     """
     applied = offers.join(runs.select("job_run_id", "run_created"), "job_run_id")
     order = Window.partitionBy(*keys).orderBy("run_created", "job_run_id")
@@ -74,6 +75,7 @@ def replay(
     return (
         staged.withColumn("_first", first)
         .withColumn("last_change", F.last(change, ignorenulls=True).over(upto))
+        .withColumn("prev_change", F.lag("last_change").over(order))
         .withColumn("is_last", F.lead(F.lit(1)).over(order).isNull())
         .withColumn("first_run_id", F.col("_first.job_run_id"))
         .withColumn("first_created", F.col("_first.run_created"))
@@ -96,6 +98,25 @@ def current_state(replayed: DataFrame, keys: Sequence[str], values: Sequence[str
     )
 
 
+def state_before_last_run(replayed: DataFrame, run_id: int, keys: Sequence[str],
+                          values: Sequence[str]) -> DataFrame:
+    """The table as it was just before run ``run_id``, the last applied run:
+    keys it offered take their state before its offer (absent when it
+    inserted them), other keys keep their current row."""
+    last = replayed.where(F.col("is_last"))
+    mine = F.col("job_run_id") == F.lit(run_id)
+    before = F.when(mine, F.col("prev_change")).otherwise(F.col("last_change"))
+    return last.select(*keys, before.alias("_b"), "first_created").where(
+        F.col("_b").isNotNull()
+    ).select(
+        F.col("_b.job_run_id").alias("job_run_id"),
+        *keys,
+        *[F.col(f"_b.values.{v}").alias(v) for v in values],
+        F.col("first_created").alias("created"),
+        F.col("_b.run_created").alias("modified"),
+    )
+
+
 def state_with_lineage(replayed: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """``current_state`` plus ``first_run_id`` and ``last_created`` for
     operators that need to place rows in run order."""

@@ -18,6 +18,7 @@ from ..operators.ledger import (
     successful_runs,
 )
 from ..schemas import MEASURE_COLUMNS, PROFILE_VALUE_COLUMNS, SYMBOL_VALUE_COLUMNS
+from ..sources.storage import materialize
 from ..sources.tables import Landing
 
 CANDLE_KEYS = ("symbol", "timestamp")
@@ -141,9 +142,24 @@ class RunScope:
             return self.ctx.profile_offers, SYMBOL_KEYS, PROFILE_VALUE_COLUMNS
         raise ValueError(kind)
 
+    @cached_property
+    def candle_replay(self) -> DataFrame:
+        """One replay, through R, of every offer of the symbols R landed
+        candles for; R's actions and the states before and after R all come
+        from it. The symbol filter is applied to landed rows before any JSON
+        is decoded."""
+        landed = self.ctx.landing.landed_candles
+        symbols = landed.where(F.col("job_run_id") == F.lit(self.run.id)).select("symbol").distinct()
+        offers = payloads.last_write_wins(
+            payloads.unnest_candles(landed.join(symbols, "symbol", "left_semi"))
+        )
+        replayed = history.replay(offers, self.runs_through, CANDLE_KEYS, MEASURE_COLUMNS)
+        return materialize(replayed)
+
     @cached_property
     def candle_actions(self) -> DataFrame:
-        return self.actions("candles")
+        """R's offered bars with their action against the state before R."""
+        return self.candle_replay.where(F.col("job_run_id") == F.lit(self.run.id))
 
     @cached_property
     def changed_candle_keys(self) -> DataFrame:
@@ -154,17 +170,14 @@ class RunScope:
     def changed_symbols(self) -> DataFrame:
         return self.changed_candle_keys.select("symbol").distinct()
 
-    def _symbol_offers(self) -> DataFrame:
-        return self.ctx.candle_offers.join(self.changed_symbols, "symbol", "left_semi")
-
     @cached_property
     def candles_after(self) -> DataFrame:
         """Candle state after R, for the symbols R changes."""
-        replayed = history.replay(self._symbol_offers(), self.runs_through, CANDLE_KEYS, MEASURE_COLUMNS)
-        return history.current_state(replayed, CANDLE_KEYS, MEASURE_COLUMNS)
+        state = history.current_state(self.candle_replay, CANDLE_KEYS, MEASURE_COLUMNS)
+        return state.join(self.changed_symbols, "symbol", "left_semi")
 
     @cached_property
     def candles_before(self) -> DataFrame:
         """Candle state before R, for the symbols R changes."""
-        replayed = history.replay(self._symbol_offers(), self.runs_before, CANDLE_KEYS, MEASURE_COLUMNS)
-        return history.current_state(replayed, CANDLE_KEYS, MEASURE_COLUMNS)
+        state = history.state_before_last_run(self.candle_replay, self.run.id, CANDLE_KEYS, MEASURE_COLUMNS)
+        return state.join(self.changed_symbols, "symbol", "left_semi")

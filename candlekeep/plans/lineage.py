@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import micros
 from ..operators import history, lineage52, rolling
 from ..schemas import MEASURE_COLUMNS, PROFILE_VALUE_COLUMNS, SYMBOL_VALUE_COLUMNS
+from ..sources.storage import materialize
 from .context import CANDLE_KEYS, SYMBOL_KEYS, LoadContext
 
 
@@ -30,7 +31,8 @@ class LoadHistory:
 
     @cached_property
     def candle_replay(self) -> DataFrame:
-        return self.ctx.candle_replay(self.runs)
+        """The candle replay, computed once and read by every branch."""
+        return materialize(self.ctx.candle_replay(self.runs))
 
     @cached_property
     def candle_events(self) -> DataFrame:

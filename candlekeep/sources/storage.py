@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -25,6 +25,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
+    the session's checkpoint directory, for plans that read it from several
+    branches. A lost executor re-reads the checkpoint instead of recomputing
+    the whole lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_state_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a stateful job."""
     return f"{checkpoint_root(spark)}/candlekeep/{job}/{uuid.uuid4().hex}"
