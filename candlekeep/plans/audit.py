@@ -233,7 +233,7 @@ def fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
         "job_run_id",
         "endpoint",
         "symbol",
-        (F.col("status") == 429).cast("int").alias("rate_limited"),
+        F.coalesce(F.col("status") == 429, F.lit(False)).cast("int").alias("rate_limited"),
         (F.col("status").isNotNull() & (F.col("status") != 429)).cast("int").alias("other_errors"),
         F.col("status").isNull().cast("int").alias("no_response"),
         F.lit(0).alias("loaded"),
