@@ -23,19 +23,52 @@ BACKWARD = "backward"
 COMPARED_52WK = ("high_52wk", "low_52wk", "volume_52wk_avg", "timestamp_52wk_count", *MEASURE_COLUMNS)
 
 
-def affected_keys(state_after: DataFrame, changed: str | F.Column, direction: str = FORWARD) -> DataFrame:
+def _bounds(keys: DataFrame) -> DataFrame:
+    """Per symbol, the first and last timestamp of ``keys`` (epoch µs)."""
+    return keys.groupBy("symbol").agg(
+        F.min(micros("timestamp")).alias("_lo"), F.max(micros("timestamp")).alias("_hi")
+    )
+
+
+def _clip(state: DataFrame, bounds: DataFrame, before_lo: int, up_to_hi: bool) -> DataFrame:
+    """Rows of ``state`` for the symbols in ``bounds`` with timestamps from
+    ``_lo - before_lo`` (and up to ``_hi`` when asked). ``bounds`` has one row
+    per symbol, so the join is broadcast when its size allows."""
+    cond = micros("timestamp") >= F.col("_lo") - F.lit(before_lo)
+    if up_to_hi:
+        cond = cond & (micros("timestamp") <= F.col("_hi"))
+    return state.join(bounds, "symbol").where(cond).drop("_lo", "_hi")
+
+
+def affected_keys(state_after: DataFrame, changed_keys: DataFrame, direction: str = FORWARD) -> DataFrame:
     """Keys of ``state_after`` whose window relation holds with some changed
-    bar of the same symbol. ``changed`` is a boolean column of the state."""
+    bar of the same symbol: forward, a changed bar in [t - 364 d, t];
+    backward, one in [t, t + 364 d]. Only the span that can qualify is
+    scanned: from the first changed bar on (forward), or from 364 days before
+    it to the last changed bar (backward)."""
+    bounds = _bounds(changed_keys)
     order = Window.partitionBy("symbol").orderBy(micros("timestamp"))
     if direction == FORWARD:
+        scope = _clip(state_after, bounds, 0, False)
         w = order.rangeBetween(-SPAN_MICROS, 0)
     elif direction == BACKWARD:
+        scope = _clip(state_after, bounds, SPAN_MICROS, True)
         w = order.rangeBetween(0, SPAN_MICROS)
     else:
         raise ValueError(direction)
-    flag = F.col(changed) if isinstance(changed, str) else changed
-    hit = F.max(flag.cast("int")).over(w)
-    return state_after.withColumn("_hit", hit).where(F.col("_hit") == 1).select("symbol", "timestamp")
+    marked = scope.join(
+        changed_keys.select("symbol", "timestamp", F.lit(1).alias("_changed")), ["symbol", "timestamp"], "left"
+    )
+    hit = F.max(F.coalesce("_changed", F.lit(0))).over(w)
+    return marked.withColumn("_hit", hit).where(F.col("_hit") == 1).select("symbol", "timestamp")
+
+
+def rolling_for_keys(state: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rolling.rolling_52wk`` for the given keys only, reading just the rows
+    their windows need: per symbol, from 364 days before the first key to the
+    last key."""
+    scope = _clip(state, _bounds(keys), SPAN_MICROS, True)
+    return rolling.rolling_52wk(scope).join(keys, ["symbol", "timestamp"], "left_semi")
 
 
 def classify_52wk(after_rows: DataFrame, before_rolled: DataFrame) -> DataFrame:
@@ -60,13 +93,9 @@ def classify_52wk(after_rows: DataFrame, before_rolled: DataFrame) -> DataFrame:
 def refresh(state_after: DataFrame, state_before: DataFrame, changed_keys: DataFrame,
             direction: str = FORWARD) -> DataFrame:
     """Recomputed 52-week rows for the keys a run's changes affect, in staged
-    column order, with their action against the state before the run."""
-    marked = state_after.join(
-        changed_keys.withColumn("_changed", F.lit(True)), ["symbol", "timestamp"], "left"
-    ).withColumn("_changed", F.coalesce("_changed", F.lit(False)))
-    keys = affected_keys(marked, "_changed", direction)
-    after = rolling.as_52wk_rows(rolling.rolling_52wk(state_after)).join(
-        keys, ["symbol", "timestamp"], "left_semi"
-    )
-    before = rolling.rolling_52wk(state_before)
+    column order, with their action against the state before the run. Both
+    states are read only over the spans the affected windows cover."""
+    keys = affected_keys(state_after, changed_keys, direction)
+    after = rolling.as_52wk_rows(rolling_for_keys(state_after, keys))
+    before = rolling_for_keys(state_before, keys)
     return classify_52wk(after, before)

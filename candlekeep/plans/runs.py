@@ -57,10 +57,7 @@ def upsert_profiles(spark: SparkSession, root: str, run_id: int | None = None) -
 
 
 def _affected(scope: RunScope, direction: str) -> DataFrame:
-    marked = scope.candles_after.join(
-        scope.changed_candle_keys.withColumn("_changed", F.lit(True)), ["symbol", "timestamp"], "left"
-    ).withColumn("_changed", F.coalesce("_changed", F.lit(False)))
-    return refresh.affected_keys(marked, "_changed", direction)
+    return refresh.affected_keys(scope.candles_after, scope.changed_candle_keys, direction)
 
 
 def affected_candles(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
@@ -77,7 +74,7 @@ def affected_52wk_rows(spark: SparkSession, root: str, run_id: int | None = None
     """52-week statistics for R's affected keys, computed from full history."""
     scope = _scope(spark, root, run_id, "landed_candles")
     keys = _affected(scope, refresh.FORWARD)
-    return rolling.rolling_52wk(scope.candles_after).join(keys, ["symbol", "timestamp"], "left_semi")
+    return refresh.rolling_for_keys(scope.candles_after, keys)
 
 
 def refresh_52wk(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
@@ -90,9 +87,7 @@ def refresh_52wk_backward(spark: SparkSession, root: str, run_id: int | None = N
     """Backward refresh for R: the rows the reference rule recomputes."""
     scope = _scope(spark, root, run_id, "landed_candles")
     keys = _affected(scope, refresh.BACKWARD)
-    return rolling.as_52wk_rows(rolling.rolling_52wk(scope.candles_after)).join(
-        keys, ["symbol", "timestamp"], "left_semi"
-    )
+    return rolling.as_52wk_rows(refresh.rolling_for_keys(scope.candles_after, keys))
 
 
 def upsert_52wk(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:

@@ -26,12 +26,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
-    the session's checkpoint directory, for plans that read it from several
-    branches. A lost executor re-reads the checkpoint instead of recomputing
-    the whole lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once into a Parquet table under the session's
+    checkpoint directory and read it back, for plans that use it from several
+    branches. The lineage is cut: a lost executor re-reads the table instead
+    of recomputing it, and later branches prune its columns."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/candlekeep/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def new_state_dir(spark: SparkSession, job: str) -> str:
