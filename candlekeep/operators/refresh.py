@@ -1,9 +1,9 @@
 """Incremental maintenance of the 52-week table for one run.
 
 A changed bar m sits inside the windows of the candles in [m, m + 364 d]
-(forward): those are the rows a refresh must recompute. The reference
-behaviour looked the other way ([m - 364 d, m], backward), which leaves later
-rows stale after a historical correction; both directions are available.
+(forward): those are the rows a refresh must recompute. The older rule
+looked the other way ([m - 364 d, m], backward), which leaves later rows
+stale after a historical correction; both directions are available.
 Affected sets are range windows over the candle state, and recomputed rows
 always use the symbol's whole history as window input.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each job returns.
+"""SQL (DuckDB dialect) stating what each job is expected to return.
 
 Written independently of the Spark plans, over the landing tables registered
 as views under their own names, with the session time zone set to UTC. The

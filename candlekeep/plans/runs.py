@@ -84,7 +84,7 @@ def refresh_52wk(spark: SparkSession, root: str, run_id: int | None = None) -> D
 
 
 def refresh_52wk_backward(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
-    """Backward refresh for R: the rows the reference rule recomputes."""
+    """Backward refresh for R: the rows the backward rule recomputes."""
     scope = _scope(spark, root, run_id, "landed_candles")
     keys = _affected(scope, refresh.BACKWARD)
     return rolling.as_52wk_rows(refresh.rolling_for_keys(scope.candles_after, keys))

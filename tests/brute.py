@@ -1,6 +1,6 @@
 """A brute-force model of the load history: runs applied one at a time.
 
-Offers per run come from the reference SQL (DuckDB); the replay, the
+Offers per run come from the expected-result SQL (DuckDB); the replay, the
 forward-maintained 52-week table and the backward-refresh replay are plain
 Python loops over runs, recomputing every touched symbol's statistics from
 scratch after each run. Slow but obviously right, for small folders only.
@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
-from candlekeep.plans import reference_sql as sql
+from candlekeep.plans import expected_sql as sql
 
 from .compare import duckdb_result
 
