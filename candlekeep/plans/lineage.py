@@ -32,7 +32,7 @@ class LoadHistory:
     @cached_property
     def candle_replay(self) -> DataFrame:
         """The candle replay, computed once and read by every branch."""
-        return materialize(self.ctx.candle_replay(self.runs))
+        return materialize(self.ctx.candle_replay(self.runs).drop("prev_change"))
 
     @cached_property
     def candle_events(self) -> DataFrame:
