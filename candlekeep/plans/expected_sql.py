@@ -705,3 +705,10 @@ UNION ALL
 SELECT 'job_runs', CAST(job_definition_id AS VARCHAR), count(*) FROM (SELECT DISTINCT * FROM job_runs)
 WHERE job_definition_id IS NOT NULL AND job_definition_id NOT IN (SELECT id FROM job_definitions WHERE id IS NOT NULL)
 GROUP BY job_definition_id"""
+
+CANDLE_CORRECTIONS_BY_RUN = _with(LEDGER, CANDLE_PAYLOADS, CANDLE_REPLAY) + """
+SELECT job_run_id, symbol, count(*) AS corrected_bars,
+       max(abs((CAST(close AS DOUBLE) - CAST(prev_close AS DOUBLE)) / nullif(abs(CAST(prev_close AS DOUBLE)), 0))) AS max_close_change,
+       max(abs((CAST(volume AS DOUBLE) - CAST(prev_volume AS DOUBLE)) / nullif(abs(CAST(prev_volume AS DOUBLE)), 0))) AS max_volume_change,
+       min("timestamp") AS earliest_corrected, max("timestamp") AS latest_corrected
+FROM cc_hist WHERE action = 'updated' GROUP BY job_run_id, symbol"""

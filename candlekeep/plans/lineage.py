@@ -233,3 +233,27 @@ def candle_gaps(spark: SparkSession, root: str) -> DataFrame:
     ).select("symbol", "missing_timestamp")
     present = candles.select("symbol", F.col("timestamp").alias("missing_timestamp"))
     return inside.join(present, ["symbol", "missing_timestamp"], "left_anti")
+
+
+def candle_corrections_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Per successful run and symbol, the stored bars it rewrote and by how much.
+
+    For each updated bar the change is measured against the value it
+    replaced: the largest relative change of close and of volume (NULL when
+    the replaced value is 0), and the span of corrected timestamps. Split
+    adjustments show up as many bars with the same large close change.
+    """
+    replayed = LoadContext(spark, root).candle_replay(LoadContext(spark, root).applied_runs())
+    updated = replayed.where(F.col("action") == history.UPDATED)
+
+    def rel(c: str):
+        old = F.col(f"prev_change.values.{c}").cast("double")
+        return F.abs(F.try_divide(F.col(c).cast("double") - old, F.abs(old)))
+
+    return updated.groupBy("job_run_id", "symbol").agg(
+        F.count(F.lit(1)).alias("corrected_bars"),
+        F.max(rel("close")).alias("max_close_change"),
+        F.max(rel("volume")).alias("max_volume_change"),
+        F.min("timestamp").alias("earliest_corrected"),
+        F.max("timestamp").alias("latest_corrected"),
+    )
