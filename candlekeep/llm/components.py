@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlekeep.sources.storage import materialize
+from candlekeep.llm.texts import materialize
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -22,8 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlekeep.llm.fuse_filter import build_filter, may_contain
-from candlekeep.llm.texts import SPACE, read_documents, text_or_empty
-from candlekeep.sources.storage import materialize
+from candlekeep.llm.texts import SPACE, materialize, read_documents, text_or_empty
 
 #: Digests per filter; the number of buckets grows with the snapshot.
 BUCKET_KEYS = 200_000

@@ -23,8 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from candlekeep.llm.texts import WORD, read_documents, small_table, text_or_empty
-from candlekeep.sources.storage import materialize
+from candlekeep.llm.texts import WORD, materialize, read_documents, small_table, text_or_empty
 
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3

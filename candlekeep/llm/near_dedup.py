@@ -30,8 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlekeep.llm.components import components
-from candlekeep.llm.texts import map_texts, read_documents, slices, small_table, text_or_empty
-from candlekeep.sources.storage import materialize
+from candlekeep.llm.texts import map_texts, materialize, read_documents, slices, small_table, text_or_empty
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -96,9 +95,9 @@ def document_frequencies(docs: DataFrame) -> np.ndarray:
         used = np.flatnonzero(cells)
         yield pa.record_batch([pa.array(used), pa.array(cells[used])], ["cell", "n"])
 
-    found = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    found = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     cells = np.zeros(WIDTH + 1)
-    cells[found["cell"].to_numpy(np.int64)] = found["n"]
+    cells[found["cell"].to_numpy()] = found["n"].to_numpy()
     # Unrelated windows share cells: what a cell holds on average isn't frequency.
     share = np.maximum(cells[:WIDTH] - np.median(cells[:WIDTH]), 0) / max(cells[WIDTH], 1)
     over = np.log(np.maximum(share, COMMON) / COMMON) / -np.log(COMMON)

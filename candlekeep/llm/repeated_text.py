@@ -5,7 +5,7 @@ pointers: the bucket of twice as many bytes follows from a suffix's bucket and t
 suffix where those bytes end. Identifiers are hashes, so all tasks name a bucket alike, and
 refined identifiers are reused for the next step: 1, 2, 4, ... 25, 50, 100 bytes.
 
-Not every suffix is shuffled. Of the 25-byte buckets within a 100-byte string, the smallest
+Not every suffix is shuffled. Of the 50-byte buckets within a 100-byte string, the smallest
 is its anchor; neighbouring strings share it, and equal strings have the same anchor at the
 same place. A unit is a run of starts with one anchor.
 
@@ -28,14 +28,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlekeep.llm.texts import read_documents, text_or_empty
-from candlekeep.sources.storage import materialize
+from candlekeep.llm.texts import materialize, read_documents, text_or_empty
 
 LENGTH = 100
-QGRAM = 25
 #: Bytes that are refined at once, so that the arrays stay in a processor's cache; a longer text is taken whole.
 BLOCK = 250_000
 #: Bits of an anchor that choose its place in a table of 64-bit words.
@@ -50,16 +48,16 @@ def refine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def buckets(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Identifiers of the 25-byte and the 100-byte bucket at each start."""
+    """Identifiers of the 50-byte and the 100-byte bucket at each start."""
     one = _BYTES[data]
     two = refine(one[:-1], one[1:])
     four = refine(two[:-2], two[2:])
     eight = refine(four[:-4], four[4:])
     sixteen = refine(eight[:-8], eight[8:])
     most = refine(sixteen[:-8], eight[16:])
-    short = refine(most[:-1], one[24:])
-    half = refine(short[:-QGRAM], short[QGRAM:])
-    return short, refine(half[: -2 * QGRAM], half[2 * QGRAM :])
+    quarter = refine(most[:-1], one[24:])
+    half = refine(quarter[:-25], quarter[25:])
+    return half, refine(half[:-50], half[50:])
 
 
 def units(data: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray]:
@@ -70,9 +68,8 @@ def units(data: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray]:
     short, whole = buckets(data)
     low = np.uint64((1 << len(short).bit_length()) - 1)
     least = (short & ~low) | np.arange(len(short), dtype=np.uint64)
-    for step in (1, 2, 4, 8, 16, 32):
+    for step in (1, 2, 4, 8, 16, 19):  # the 51 buckets that lie within 100 bytes
         least = np.minimum(least[:-step], least[step:])
-    least = np.minimum(least[:-12], least[12:])  # the 76 buckets that lie within 100 bytes
     place = (least & low).astype(np.int64)
     ends = np.cumsum(sizes)
     room = np.maximum(sizes - LENGTH + 1, 0)
@@ -84,7 +81,8 @@ def units(data: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray]:
     start = starts[first]
     anchor = at[first]
     same = refine(refine(whole[start], whole[start + n - 1]), (n * LENGTH + anchor - start).astype(np.uint64))
-    return {"text": text[first], "start": start, "n": n, "anchor": short[anchor], "unit": same}
+    # An anchor is a small number by choice; mixed again, it is any.
+    return {"text": text[first], "start": start, "n": n, "anchor": refine(short[anchor], short[anchor]), "unit": same}
 
 
 def _blocks(column: pa.Array) -> Iterator[tuple[int, bytes, np.ndarray]]:
@@ -111,7 +109,21 @@ def _map_blocks(docs: DataFrame, work: Callable, schema: str) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def repeated_anchors(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _bit_tables(keys: DataFrame, key: str, **chosen: Column) -> list[np.ndarray]:
+    """For each condition, a table of bits in which those of the hashes ``key`` are set for which it holds."""
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned({key}, {58 - WORD_BITS}) & 63 as int))")
+    words = (
+        keys.groupBy(F.shiftrightunsigned(key, 64 - WORD_BITS).alias("word"))
+        .agg(*(F.bit_or(F.when(x, bit).otherwise(F.lit(0))).alias(name) for name, x in chosen.items()))
+        .toArrow()
+    )
+    tables = [np.zeros(1 << WORD_BITS, np.uint64) for _ in chosen]
+    for table, name in zip(tables, chosen, strict=True):
+        table[words["word"].to_numpy()] = words[name].to_numpy().view(np.uint64)
+    return tables
+
+
+def repeated_anchors(docs: DataFrame) -> list[np.ndarray]:
     """Bit tables of the anchors that occur more than once, and of those that have different units."""
 
     def work(ids, first, data, sizes, u) -> pa.RecordBatch:
@@ -120,18 +132,8 @@ def repeated_anchors(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     counted = _map_blocks(docs, work, "anchor long, unit int").groupBy("anchor").agg(
         F.count(F.lit(1)).alias("n"), F.min("unit").alias("least"), F.max("unit").alias("most")
     )
-    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {58 - WORD_BITS}) & 63 as int))")
-    words = (
-        counted.where("n > 1")
-        .groupBy(F.shiftrightunsigned("anchor", 64 - WORD_BITS).alias("word"))
-        .agg(F.bit_or(bit).alias("repeated"), F.bit_or(F.when(F.col("least") != F.col("most"), bit).otherwise(F.lit(0))).alias("differing"))
-        .toPandas()
-    )
-    tables = np.zeros((2, 1 << WORD_BITS), np.uint64)
-    at = words["word"].to_numpy(np.int64)
-    for table, name in zip(tables, ("repeated", "differing"), strict=True):
-        table[at] = words[name].to_numpy(np.int64).view(np.uint64)
-    return tables[0], tables[1]
+    counted = materialize(counted.where("n > 1").select("anchor", (F.col("least") != F.col("most")).alias("differs")))
+    return _bit_tables(counted, "anchor", repeated=F.lit(True), differing=F.col("differs"))
 
 
 def _marked(table: np.ndarray, anchor: np.ndarray) -> np.ndarray:
@@ -158,8 +160,9 @@ def repeated_units(docs: DataFrame, repeated: np.ndarray, differing: np.ndarray)
     return _map_blocks(docs, work, f"anchor long, unit long, doc_id {kind}, start int, n int, part binary")
 
 
-def _each_start(firsts: DataFrame) -> DataFrame:
-    """Every start in the bytes ``part`` of units: anchor, whole (100-byte bucket), doc_id and start."""
+def _each_start(firsts: DataFrame, marked: np.ndarray | None = None) -> DataFrame:
+    """Starts in the bytes ``part`` of units: anchor, whole (100-byte bucket), doc_id and start; all, or
+    those whose 100-byte bucket is marked."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,10 +170,12 @@ def _each_start(firsts: DataFrame) -> DataFrame:
                 whole, room = buckets(np.frombuffer(data, np.uint8))[1], sizes - LENGTH + 1
                 row = np.repeat(np.arange(len(sizes)), room)
                 inside = np.arange(len(row)) - np.repeat(np.cumsum(room) - room, room)
+                found = whole[(np.cumsum(sizes) - sizes)[row] + inside]
+                if marked is not None:
+                    row, inside, found = (x[chosen] for chosen in [_marked(marked, found)] for x in (row, inside, found))
                 rows = pa.array(first + row)
                 start = batch.column("start").take(rows).to_numpy() + inside
-                found = whole[(np.cumsum(sizes) - sizes)[row] + inside].view(np.int64)
-                yield pa.record_batch([batch.column("anchor").take(rows), pa.array(found), batch.column("doc_id").take(rows), pa.array(start.astype(np.int32))], ["anchor", "whole", "doc_id", "start"])
+                yield pa.record_batch([batch.column("anchor").take(rows), pa.array(found.view(np.int64)), batch.column("doc_id").take(rows), pa.array(start.astype(np.int32))], ["anchor", "whole", "doc_id", "start"])
 
     kind = firsts.schema["doc_id"].dataType.simpleString()
     return firsts.select("anchor", "doc_id", "start", "part").mapInArrow(run, f"anchor long, whole long, doc_id {kind}, start int")
@@ -186,7 +191,9 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
     again = firsts.where("times > 1").select("anchor", "unit", "first")
     later = found.select("anchor", "unit", "doc_id", "start", "n").join(again, ["anchor", "unit"]).where(here > F.col("first"))
 
-    each = materialize(_each_start(firsts.where("part is not null").select("anchor", "first.doc_id", "first.start", "part")))
+    compared = firsts.where("part is not null").select("anchor", "first.doc_id", "first.start", "part")
+    twice = materialize(_each_start(compared).groupBy("whole").count().where("count > 1").select("whole"))
+    each = materialize(_each_start(compared, *_bit_tables(twice, "whole", repeated=F.lit(True))))
     earliest = each.groupBy("anchor", "whole").agg(F.min(here).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
     single = each.join(earliest.drop("times"), ["anchor", "whole"]).where(here > F.col("first"))
     return later.select("doc_id", "start", "n").union(single.select("doc_id", "start", F.lit(1).alias("n")))
@@ -205,7 +212,8 @@ def _kept(raw: bytes, starts: list[int], counts: list[int]) -> tuple[bytes, int]
 def remove_repeated(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, n_bytes, n_removed, n_spans, and the bytes that are left."""
     docs = docs.select("doc_id", text_or_empty().cast("binary").alias("text"))
-    runs = repeated_starts(docs).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("counts"))
+    starts = materialize(repeated_starts(docs))
+    runs = starts.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("counts"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

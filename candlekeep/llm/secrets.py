@@ -23,8 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from candlekeep.llm.texts import read_documents, small_table, text_or_empty
-from candlekeep.sources.storage import materialize
+from candlekeep.llm.texts import materialize, read_documents, small_table, text_or_empty
 
 NAMES = r"(?i:password|passwd|secret|token|api_?key)"
 ASSIGN = rf"""{NAMES}["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlekeep.sources.storage import materialize
+from candlekeep.sources import storage
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
@@ -31,6 +31,22 @@ def text_or_empty(text: str = "text") -> Column:
     return F.coalesce(F.col(text), F.lit(""))
 
 
+#: Whether Spark deletes the shuffle files of a query as soon as it has ended.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` written once and read again. Its shuffle files go at once rather than when the driver
+    next collects its garbage, so that a job of many steps holds the disk space of one."""
+    conf = df.sparkSession.conf
+    before = conf.get(_CLEANUP, "false")
+    conf.set(_CLEANUP, "true")
+    try:
+        return storage.materialize(df)
+    finally:
+        conf.set(_CLEANUP, before)
+
+
 def small_table(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     """``df`` written once; with a broadcast hint only if it has at most ``max_rows`` rows.
     A larger one is joined by the planner's own choice."""

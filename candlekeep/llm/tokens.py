@@ -30,8 +30,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlekeep.llm.texts import map_texts, read_documents, text_or_empty
-from candlekeep.sources.storage import materialize
+from candlekeep.llm.texts import map_texts, materialize, read_documents, text_or_empty
 
 MODEL = "piece_bpe_32k.model"
 #: Characters of a chunk; texts of more than twice that are giant.

@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlekeep.llm import exact_dedup, mixing, near_dedup, quality, tokens
-from candlekeep.llm.texts import read_documents
-from candlekeep.sources.storage import materialize
+from candlekeep.llm.texts import materialize, read_documents
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
