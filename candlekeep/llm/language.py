@@ -84,11 +84,15 @@ class Languages:
 
 def fit_languages(labelled: DataFrame, rows: int = ROWS) -> Languages:
     """Learn from ``labelled`` (doc_id, text, lang): from each language the ``rows`` rows
-    with the smallest hash of their id; every task passes on no more than that."""
+    with the smallest hash of their id."""
     usable = labelled.where("lang is not null and text is not null")
     counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     nth = F.row_number().over(W.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = usable.select("doc_id", "lang").withColumn("nth", nth).where(F.col("nth") <= rows)
+    # Hashes are even, so the smallest ones lie below four times the share asked for: few rows are ranked.
+    below = [F.struct(F.lit(k), F.lit(int(-(2**63) + min(4 * rows / n, 0.999) * 2**64))) for k, n in counts.items() if n > 4 * rows]
+    limit = F.map_from_entries(F.array(*below))[F.col("lang")] if below else F.lit(None)
+    few = usable.select("doc_id", "lang").where(F.coalesce(F.xxhash64("doc_id") <= limit, F.lit(True)))
+    chosen = few.withColumn("nth", nth).where(F.col("nth") <= rows)
     found = (
         map_texts(usable.select("doc_id", "text", "lang").join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id"), _excerpts, "lang string, excerpt string")
         .toPandas()
