@@ -27,6 +27,11 @@ def trailing_window(partition: tuple[str, ...] = ("symbol",)) -> Window:
     )
 
 
+def earlier_52wk() -> Window:
+    """The same symbol's candles in [t - 364 days, t), the candle itself excluded."""
+    return Window.partitionBy("symbol").orderBy(micros("timestamp")).rangeBetween(-SPAN_MICROS, -1)
+
+
 def stat_columns(w, high: str = "high", low: str = "low", volume: str = "volume",
                  counted: Column | None = None) -> list[Column]:
     """high_52wk, low_52wk, volume_52wk_avg (mean as double, narrowed to
@@ -114,14 +119,9 @@ def trailing_band_join(candles: DataFrame) -> DataFrame:
 def new_52wk_highs(candles: DataFrame) -> DataFrame:
     """Candles whose high beats every earlier high of the symbol within the
     trailing 52 weeks ([t - 364 d, t), the candle itself excluded)."""
-    w = (
-        Window.partitionBy("symbol")
-        .orderBy(micros("timestamp"))
-        .rangeBetween(-SPAN_MICROS, -1)
-    )
     return (
         candles.select(
-            "symbol", "timestamp", "high", F.max("high").over(w).alias("previous_high")
+            "symbol", "timestamp", "high", F.max("high").over(earlier_52wk()).alias("previous_high")
         )
         .where(
             F.col("high").isNotNull()

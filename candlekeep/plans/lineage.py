@@ -12,8 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import micros
-from ..operators import history, lineage52, rolling
+from ..operators import history, lineage52, prices, rolling
 from ..schemas import MEASURE_COLUMNS, PROFILE_VALUE_COLUMNS, SYMBOL_VALUE_COLUMNS
 from ..sources.storage import materialize
 from .context import CANDLE_KEYS, SYMBOL_KEYS, LoadContext
@@ -206,33 +205,8 @@ def history_corrections(spark: SparkSession, root: str) -> DataFrame:
 
 def candle_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Trading days (days on which any symbol has a bar) missing strictly
-    inside a symbol's first-to-last span.
-
-    Each symbol's span is exploded into day numbers and equi-joined to the
-    calendar on the day, so the work is linear in symbols times days.
-    """
-    day = F.floor(micros("timestamp") / F.lit(lineage52.DAY_MICROS))
-    candles = LoadContext(spark, root).current_candles().select("symbol", "timestamp")
-    calendar = candles.select(
-        F.col("timestamp").alias("missing_timestamp"), day.alias("_day")
-    ).distinct()
-    spans = candles.groupBy("symbol").agg(
-        F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last")
-    )
-    days = spans.select(
-        "symbol", "_first", "_last",
-        F.explode(
-            F.sequence(
-                F.floor(micros("_first") / F.lit(lineage52.DAY_MICROS)),
-                F.floor(micros("_last") / F.lit(lineage52.DAY_MICROS)),
-            )
-        ).alias("_day"),
-    )
-    inside = days.join(calendar, "_day").where(
-        (F.col("missing_timestamp") > F.col("_first")) & (F.col("missing_timestamp") < F.col("_last"))
-    ).select("symbol", "missing_timestamp")
-    present = candles.select("symbol", F.col("timestamp").alias("missing_timestamp"))
-    return inside.join(present, ["symbol", "missing_timestamp"], "left_anti")
+    inside a symbol's first-to-last span."""
+    return prices.missing_days(LoadContext(spark, root).current_candles())
 
 
 def candle_corrections_by_run(spark: SparkSession, root: str) -> DataFrame:

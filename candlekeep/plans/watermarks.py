@@ -46,6 +46,14 @@ def symbol_watermarks(spark: SparkSession, root: str) -> DataFrame:
     return watermarks(LoadContext(spark, root))
 
 
+def request_end(ctx: LoadContext, now, zone: str, end) -> Column:
+    """The last instant that candle requests ask for: ``end`` if given, else local midnight (in
+    ``zone``) at the start of the day before ``now``'s, by default the latest time in the ledger."""
+    if end is not None:
+        return _instant(end)
+    return local_midnight_before(_instant(_last_ledger_time(ctx) if now is None else now), zone)
+
+
 def request_ranges(
     spark: SparkSession,
     root: str,
@@ -62,10 +70,9 @@ def request_ranges(
     ``now`` defaults to the latest time in the ledger.
     """
     ctx = LoadContext(spark, root)
-    now = _last_ledger_time(ctx) if now is None else now
     marks = watermarks(ctx)
     frm = _instant(start) if start is not None else F.col("watermark") + F.expr("INTERVAL 1 SECOND")
-    to = _instant(end) if end is not None else local_midnight_before(_instant(now), zone)
+    to = request_end(ctx, now, zone, end)
     ranged = marks.select("symbol", frm.alias("_from"), to.alias("_to"))
     swap = F.col("_from") > F.col("_to")
     return ranged.select(
