@@ -8,7 +8,9 @@ a text that occurs a million times is one row; then the filters screen them, and
 those that pass are joined with the snapshot's exact buckets.
 
 Digests only propose: the texts of all rows whose digest repeats are then grouped by their
-bytes. Copies within a task are one row before anything is shuffled.
+bytes. A bit table of bounded size, which every task gets, picks those texts where they are read; a
+table that fills up lets more texts through, and the result stays exact. Copies within a task are
+one row before anything is shuffled.
 
 A null text counts as empty. Of equal texts the smallest id stays; rows that repeat an id
 stay or go together. An empty table gives an empty result.
@@ -26,6 +28,8 @@ from candlekeep.llm.texts import SPACE, materialize, read_documents, text_or_emp
 
 #: Digests per filter; the number of buckets grows with the snapshot.
 BUCKET_KEYS = 200_000
+#: Bits of a hash that choose its word in the table of repeated digests: at most 2 ** WORD_BITS rows of 64 bits.
+WORD_BITS = 20
 
 
 def normalised(text: str = "text") -> Column:
@@ -75,13 +79,27 @@ def repeated_digests(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
     return across.select("digest").union(snapshot.union(batch).where("copies > 1").select("digest")).distinct()
 
 
+def _word_and_bit(texts: DataFrame) -> DataFrame:
+    """``texts`` (digest, ...) with the place of each digest in a bit table."""
+    return texts.withColumn("at", F.xxhash64("digest")).withColumns(
+        {
+            "word": F.shiftrightunsigned("at", 64 - WORD_BITS),
+            "bit": F.expr(f"shiftleft(1L, cast(shiftrightunsigned(at, {58 - WORD_BITS}) & 63 as int))"),
+        }
+    )
+
+
 def equal_texts(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     """One row per text that occurs more than once: digest, another hash, smallest id, number of rows."""
+    marked = _word_and_bit(repeated).groupBy("word").agg(F.bit_or("bit").alias("bits"))
     texts = docs.select("doc_id", normalised().alias("same")).withColumn("digest", F.sha2(F.col("same").cast("binary"), 256))
     groups = (
-        texts.join(repeated, "digest", "left_semi")
+        _word_and_bit(texts)
+        .join(F.broadcast(marked), "word")
+        .where(F.col("bits").bitwiseAND(F.col("bit")) != 0)
         .groupBy("same")
         .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+        .where("group_size > 1")
     )
     return groups.select(
         F.sha2(F.col("same").cast("binary"), 256).alias("digest"), F.xxhash64("same").alias("hash"), "keep_id", "group_size"
