@@ -29,8 +29,8 @@ NAMES = r"(?i:password|passwd|secret|token|api_?key)"
 ASSIGN = rf"""{NAMES}["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-#: A whole token of 20 or more characters with a digit.
-TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_-]{20})[A-Za-z+/_-]*+[0-9][A-Za-z0-9+/_-]*+={0,2}"
+#: A whole token of 20 or more characters with a digit. It may follow an equals sign: NAME=value.
+TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{20})[A-Za-z+/_-]*+[0-9][A-Za-z0-9+/_-]*+={0,2}"
 PATTERNS = {"assign": ASSIGN, "access": ACCESS, "hex": HEX, "random": TOKEN}
 BASE = ("assign", "access", "hex")
 MIN_VALUE = 6

@@ -53,6 +53,14 @@ def test_secrets_equal_patterns(spark):
     assert secrets.find_secrets(table(spark, [])).count() == 0
 
 
+def test_random_values_after_an_equals_sign(spark):
+    made = random.Random(8)
+    names = ("aws_secret_access_key=", "DB_PASS=", "x\nlong_name_of_a_setting_2=")
+    texts = [name + "".join(made.choices(secrets.BASE64[:62], k=40)) for name in names for _ in range(10)]  # made up for the test
+    found = {r.doc_id: r.spans.split(",") for r in secrets.find_secrets(table(spark, texts)).collect()}
+    assert sum(f"random:{len(t) - 40}:{len(t)}" in found[i] for i, t in enumerate(texts)) >= 27
+
+
 def test_randomness_tells_tokens_apart(spark):
     made = random.Random(1)
     rows = [("".join(made.choices(secrets.BASE64[:62], k=40)), 1) for _ in range(50)] + [("aaaaaaaaaaaaaaaaaaaabbbbbbbbbbbbbbbbbbb1", 0)] * 50
