@@ -3,8 +3,9 @@
 Words such as "license" or "copyright" mark candidate blocks. Each block is compressed with
 every template as a raw dictionary; the more a template shrinks it, the more of its wording it
 shares. The best few are then confirmed word by word: a template wins if it differs from the
-block in the fewest words, and in at most ``DIFFERENT`` of its own. A version number or a clause
-such as "NC" is a word, so neighbours of a family are told apart.
+block in the fewest words, and in at most ``DIFFERENT`` of its own. The words that identify its
+licence (name, clause, version) must all be there, with nothing between them, so a neighbour
+isn't taken for it, whether or not the neighbour has a template.
 
 A null or empty text has no notices. Ties go to the template that is listed first.
 """
@@ -21,24 +22,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlekeep.llm.texts import map_texts, read_documents
 
-#: Usual wordings of licence notices, by SPDX identifier.
+#: Usual wordings of licence notices, by SPDX identifier. Braces hold words that identify the licence.
 TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
-    ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3"),
-    ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3"),
-    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License"),
+    ("Apache-2.0", "Licensed under the {Apache} License, Version {2.0}"),
+    ("MIT", "Released under the {MIT License}"),
+    ("MIT", "Permission is hereby granted, {free of charge}, to any person obtaining a copy of this software"),
+    ("GPL-3.0", "This work is licensed under the {GNU General Public License}, version {3}"),
+    ("GPL-2.0", "This work is licensed under the {GNU General Public License}, version {2}"),
+    ("LGPL-3.0", "Licensed under the {GNU Lesser General Public License}, version {3}"),
+    ("AGPL-3.0", "Licensed under the {GNU Affero General Public License}, version {3}"),
+    ("BSD-3-Clause", "Licensed under the {BSD 3-Clause} License"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("MPL-2.0", "This file is subject to the terms of the Mozilla Public License, version 2.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"),
-    ("CC0-1.0", "Dedicated to the public domain under CC0 1.0"),
-    ("all-rights-reserved", "Copyright All rights reserved"),
+    ("MPL-2.0", "This file is subject to the terms of the {Mozilla Public License}, version {2.0}"),
+    ("CC-BY-4.0", "Licensed under {CC BY 4.0}"),
+    ("CC-BY-SA-4.0", "Licensed under {CC BY-SA 4.0}"),
+    ("CC-BY-NC-4.0", "Licensed under {CC BY-NC 4.0}"),
+    ("CC-BY-ND-4.0", "Licensed under {CC BY-ND 4.0}"),
+    ("CC0-1.0", "Dedicated to the public domain under {CC0 1.0}"),
+    ("all-rights-reserved", "Copyright {All rights reserved}"),
 )
 CUE = re.compile(
     r"[Ll]icen[sc]e|LICEN[SC]E|[Cc]opyright|COPYRIGHT|CC0|[Pp]ermission is hereby|[Rr]edistribution and use|[Aa]ll rights reserved"
@@ -51,6 +52,30 @@ BEST = 8
 DIFFERENT = 0.2
 
 
+def compared(word: str) -> str:
+    """A word as it is compared: "v2.0", "2.0" and "2" are one version, and "licence" is "license"."""
+    return re.sub(r"^v?([0-9]+(?:\.[0-9]+)*?)(?:\.0)*$", r"\1", word.lower().replace("licence", "license"))
+
+
+@dataclass(frozen=True)
+class Template:
+    license: str
+    words: list[str]
+    #: First and last (exclusive) of each run of words that identify the licence.
+    marked: list[tuple[int, int]]
+
+
+def template(license: str, text: str) -> Template:
+    words: list[str] = []
+    marked = []
+    for k, part in enumerate(re.split("[{}]", text)):
+        start = len(words)
+        words += [compared(w) for w in WORD.findall(part)]
+        if k % 2:
+            marked.append((start, len(words)))
+    return Template(license, words, marked)
+
+
 @dataclass(frozen=True)
 class Notice:
     license: str
@@ -63,16 +88,16 @@ class Matcher:
     """The templates with their compressors, made where they are used."""
 
     def __init__(self, templates: tuple[tuple[str, str], ...] = TEMPLATES) -> None:
-        self.templates = [(name, [w.lower() for w in WORD.findall(text)]) for name, text in templates]
+        self.templates = [template(name, text) for name, text in templates]
         self.plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
         self.coders = [
             zstandard.ZstdCompressor(
                 level=3,
                 write_content_size=False,
                 write_dict_id=False,
-                dict_data=zstandard.ZstdCompressionDict((" ".join(words) + " ").encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT),
+                dict_data=zstandard.ZstdCompressionDict((" ".join(t.words) + " ").encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT),
             )
-            for _, words in self.templates
+            for t in self.templates
         ]
 
     def ranked(self, words: list[str]) -> list[int]:
@@ -87,9 +112,9 @@ class Matcher:
         """Fewest differing words, template, and the first and last word of the notice around word ``cue``."""
         found = []
         for i in self.ranked(words):
-            wanted = self.templates[i][1]
+            wanted = self.templates[i].words
             runs = [m for m in SequenceMatcher(None, wanted, words, autojunk=False).get_matching_blocks() if m.size]
-            if runs:
+            if runs and all(any(m.a <= a and b <= m.a + m.size for m in runs) for a, b in self.templates[i].marked):
                 first, last = runs[0].b, runs[-1].b + runs[-1].size
                 same = sum(m.size for m in runs)
                 differences = max(len(wanted), last - first) - same
@@ -110,10 +135,10 @@ class Matcher:
             begin = max(end, cue.start() - BEFORE)
             words = list(WORD.finditer(text, begin, cue.end() + AFTER))
             at = next((i for i, w in enumerate(words) if w.end() > cue.start()), 0)
-            if best := self.confirm([w[0].lower() for w in words], at):
+            if best := self.confirm([compared(w[0]) for w in words], at):
                 differences, i, first, last = best
                 end = words[last - 1].end()
-                out.append(Notice(self.templates[i][0], words[first].start(), end, differences))
+                out.append(Notice(self.templates[i].license, words[first].start(), end, differences))
         return out
 
 

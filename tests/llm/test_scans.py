@@ -75,6 +75,15 @@ def test_licenses_differ_by_words():
     assert find("My driving license is old and has to be renewed.") == [] == find(None) == find("")
 
 
+def test_licenses_are_not_taken_for_their_neighbours():
+    find = lambda text: [n.license for n in licenses.Matcher().notices(text)]
+    assert "MIT" not in find("Released under the ISC License.") + find("Released under the MIT-0 License.")
+    assert "BSD-3-Clause" not in find("Licensed under the BSD 2-Clause License.")
+    assert "CC-BY-4.0" not in find("Licensed under CC BY 3.0.") + find("Licensed under CC BY-NC-SA 4.0.")
+    assert "LGPL-3.0" not in find("Licensed under the GNU Lesser General Public License, version 2.1.")
+    assert find("Licensed under the Apache License, v2") == ["Apache-2.0"]
+
+
 def test_languages(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     model = language.fit_languages(docs.where(~language.held_out()))
