@@ -1,11 +1,11 @@
 """Licence notices in documents, by conditional compression against templates.
 
-Words such as "license" or "copyright" mark candidate blocks. Each block is compressed with
-every template as a raw dictionary; the more a template shrinks it, the more of its wording it
-shares. The best few are then confirmed word by word: a template wins if it differs from the
-block in the fewest words, and in at most ``DIFFERENT`` of its own. The words that identify its
-licence (name, clause, version) must all be there, with nothing between them, so a neighbour
-isn't taken for it, whether or not the neighbour has a template.
+Words such as "license" or "copyright" mark candidate blocks. A template is compressed with
+the block as a raw dictionary; if that makes it smaller, the block shares some of its wording.
+This is then confirmed word by word: at most ``DIFFERENT`` of the template's words may differ, and
+the template with the most equal words wins. The words that identify its licence (name, clause,
+version) must all be there, with nothing between them, so a neighbour isn't taken for it, whether
+or not the neighbour has a template. Lines with SPDX identifiers are read as they are.
 
 A null or empty text has no notices. Ties go to the template that is listed first.
 """
@@ -22,33 +22,80 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlekeep.llm.texts import map_texts, read_documents
 
+_GNU = (
+    ("GPL-2.0", "GNU General Public License", "2"),
+    ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.0", "GNU Library General Public License", "2"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3"),
+)
+_CREATIVE_COMMONS = (
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+)
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following"
+    " conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the"
+    " following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and"
+    " the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
 #: Usual wordings of licence notices, by SPDX identifier. Braces hold words that identify the licence.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the {Apache} License, Version {2.0}"),
     ("MIT", "Released under the {MIT License}"),
+    ("MIT", "Licensed under the {MIT License}"),
     ("MIT", "Permission is hereby granted, {free of charge}, to any person obtaining a copy of this software"),
-    ("GPL-3.0", "This work is licensed under the {GNU General Public License}, version {3}"),
-    ("GPL-2.0", "This work is licensed under the {GNU General Public License}, version {2}"),
-    ("LGPL-3.0", "Licensed under the {GNU Lesser General Public License}, version {3}"),
-    ("AGPL-3.0", "Licensed under the {GNU Affero General Public License}, version {3}"),
+    ("ISC", "Released under the {ISC License}"),
+    ("ISC", "Licensed under the {ISC License}"),
+    ("ISC", "Permission to {use, copy, modify}, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    *((name, f"This work is licensed under the {{{title}}}, version {{{version}}}") for name, title, version in _GNU),
+    *((name, f"Licensed under the {{{title}}}, version {{{version}}}") for name, title, version in _GNU),
+    *(
+        (
+            name,
+            f"you can redistribute it and/or modify it under the terms of the {{{title}}} as published by the Free Software Foundation,"
+            f" either version {{{version}}} of the License, or (at your option) any later version",
+        )
+        for name, title, version in _GNU
+    ),
+    *(
+        (name, f"under the terms of the {{{title}}} version {{{version}}} as published by the Free Software Foundation")
+        for name, title, version in _GNU
+    ),
+    ("BSD-2-Clause", "Licensed under the {BSD 2-Clause} License"),
     ("BSD-3-Clause", "Licensed under the {BSD 3-Clause} License"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("BSD-2-Clause", f"{_BSD} {{THIS SOFTWARE IS PROVIDED}}"),
+    ("BSD-3-Clause", f"{_BSD} 3. {{Neither the name}} of the copyright holder nor the names of its contributors may be used to endorse"),
+    # The first sentence alone doesn't tell which.
+    ("BSD-2-Clause OR BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("MPL-2.0", "This file is subject to the terms of the {Mozilla Public License}, version {2.0}"),
-    ("CC-BY-4.0", "Licensed under {CC BY 4.0}"),
-    ("CC-BY-SA-4.0", "Licensed under {CC BY-SA 4.0}"),
-    ("CC-BY-NC-4.0", "Licensed under {CC BY-NC 4.0}"),
-    ("CC-BY-ND-4.0", "Licensed under {CC BY-ND 4.0}"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the {Mozilla Public License}, v. {2.0}"),
+    ("EPL-1.0", "made available under the terms of the {Eclipse Public License} v{1.0}"),
+    ("EPL-2.0", "made available under the terms of the {Eclipse Public License} {2.0}"),
+    *(
+        (f"CC-{code}-{version}", text)
+        for version in ("4.0", "3.0", "2.5", "2.0")
+        for code, title in _CREATIVE_COMMONS
+        for text in (f"Licensed under {{CC {code} {version}}}", f"licensed under a {{Creative Commons {title} {version}}} International License")
+    ),
     ("CC0-1.0", "Dedicated to the public domain under {CC0 1.0}"),
     ("all-rights-reserved", "Copyright {All rights reserved}"),
+    ("all-rights-reserved", "{All rights reserved}"),
 )
+_IDENTIFIER = r"[A-Za-z0-9]+(?:[.-]+[A-Za-z0-9]+)*\+?"
+#: A line that names its licences by their SPDX identifiers; and each of them, without exceptions to a licence.
+SPDX = re.compile(rf"SPDX-License-Identifier:[ \t(]*{_IDENTIFIER}(?:[ \t)]+(?:AND|OR|WITH)[ \t(]+{_IDENTIFIER})*")
+NAMED = re.compile(rf"(?<=[ \t(:])(?<!WITH[ \t])(?!(?:AND|OR|WITH)[ \t(]){_IDENTIFIER}")
 CUE = re.compile(
-    r"[Ll]icen[sc]e|LICEN[SC]E|[Cc]opyright|COPYRIGHT|CC0|[Pp]ermission is hereby|[Rr]edistribution and use|[Aa]ll rights reserved"
+    r"[Ll]icen[sc]e|LICEN[SC]E|[Cc]opyright|COPYRIGHT|CC0|[Pp]ermission (?:is hereby|to use)|[Rr]edistribution and use|[Aa]ll rights reserved"
 )
 WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
-#: Characters of a block before and after its cue.
-BEFORE, AFTER = 60, 140
-#: Templates that are compared word by word, and the share of a template's words that may differ.
-BEST = 8
+#: Share of a template's words that may differ.
 DIFFERENT = 0.2
 
 
@@ -85,45 +132,47 @@ class Notice:
 
 
 class Matcher:
-    """The templates with their compressors, made where they are used."""
+    """The templates with their compressed sizes, made where they are used."""
 
     def __init__(self, templates: tuple[tuple[str, str], ...] = TEMPLATES) -> None:
         self.templates = [template(name, text) for name, text in templates]
-        self.plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
-        self.coders = [
-            zstandard.ZstdCompressor(
-                level=3,
-                write_content_size=False,
-                write_dict_id=False,
-                dict_data=zstandard.ZstdCompressionDict((" ".join(t.words) + " ").encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT),
-            )
-            for t in self.templates
-        ]
-
-    def ranked(self, words: list[str]) -> list[int]:
-        """Templates by how much smaller they make a block."""
-        block = " ".join(words).encode()
-        plain = len(self.plain.compress(block))
-        saved = [plain - len(c.compress(block)) for c in self.coders]
-        order = sorted(range(len(saved)), key=lambda i: (-saved[i], i))
-        return [i for i in order[:BEST] if saved[i] > 0]
+        #: Characters of a block before and after its cue: the longest template, with words that differ.
+        self.reach = int(max(len(text) for _, text in templates) * (1 + DIFFERENT))
+        self.texts = [" ".join(t.words).encode() for t in self.templates]
+        plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
+        self.sizes = [len(plain.compress(t)) for t in self.texts]
+
+    def shared(self, words: list[str]) -> list[int]:
+        """Templates whose identifying words are all in a block, and that it makes smaller."""
+        there = set(words)
+        known = [i for i, t in enumerate(self.templates) if all(there.issuperset(t.words[a:b]) for a, b in t.marked)]
+        if not known:
+            return []
+        block = zstandard.ZstdCompressionDict((" ".join(words) + " " * 8).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        coder = zstandard.ZstdCompressor(level=3, write_content_size=False, write_dict_id=False, dict_data=block)
+        return [i for i in known if len(coder.compress(self.texts[i])) < self.sizes[i]]
 
     def confirm(self, words: list[str], cue: int) -> tuple[int, int, int, int] | None:
-        """Fewest differing words, template, and the first and last word of the notice around word ``cue``."""
+        """Differing words, template, and the first and last word of the notice around word ``cue``, for the template
+        with the most equal words after its differing ones are taken off."""
         found = []
-        for i in self.ranked(words):
-            wanted = self.templates[i].words
-            runs = [m for m in SequenceMatcher(None, wanted, words, autojunk=False).get_matching_blocks() if m.size]
-            if runs and all(any(m.a <= a and b <= m.a + m.size for m in runs) for a, b in self.templates[i].marked):
-                first, last = runs[0].b, runs[-1].b + runs[-1].size
-                same = sum(m.size for m in runs)
-                differences = max(len(wanted), last - first) - same
-                if differences <= DIFFERENT * len(wanted) and first <= cue < last:
-                    found.append((differences, -same, i, first, last))
-        if not found:
-            return None
-        differences, _, i, first, last = min(found)
-        return differences, i, first, last
+        for i in self.shared(words):
+            wanted, marked = self.templates[i].words, self.templates[i].marked
+            most = int(len(wanted) * (1 + DIFFERENT)) + 1
+            begin = max(0, cue - most)
+            near = words[begin : cue + most]
+            runs = [m for m in SequenceMatcher(None, wanted, near, autojunk=False).get_matching_blocks() if m.size]
+            # A word that also occurs far from the notice isn't part of it.
+            for x in range(len(runs)):
+                same = 0
+                for y in range(x, len(runs)):
+                    same += runs[y].size
+                    first, last = begin + runs[x].b, begin + runs[y].b + runs[y].size
+                    differences = max(len(wanted), last - first) - same
+                    if differences <= DIFFERENT * len(wanted) and first <= cue < last:
+                        if all(any(m.a <= a and b <= m.a + m.size for m in runs[x : y + 1]) for a, b in marked):
+                            found.append((differences - same, differences, i, first, last))
+        return min(found)[1:] if found else None
 
     def notices(self, text: str | None) -> list[Notice]:
         """Notices of a text in order; they don't overlap."""
@@ -132,8 +181,16 @@ class Matcher:
         for cue in CUE.finditer(text or ""):
             if cue.start() < end:
                 continue
-            begin = max(end, cue.start() - BEFORE)
-            words = list(WORD.finditer(text, begin, cue.end() + AFTER))
+            if line := SPDX.match(text, max(end, cue.start() - len("SPDX-"))):
+                start = line.start()
+                for name in NAMED.finditer(text, line.start() + len("SPDX-License-Identifier:"), line.end()):
+                    end = name.end()
+                    out.append(Notice(re.sub(r"-only$|-or-later$|\+$", "", name[0]), start, end, 0))
+                    start = end
+                end = line.end()
+                continue
+            begin = max(end, cue.start() - self.reach)
+            words = list(WORD.finditer(text, begin, cue.end() + self.reach))
             at = next((i for i, w in enumerate(words) if w.end() > cue.start()), 0)
             if best := self.confirm([compared(w[0]) for w in words], at):
                 differences, i, first, last = best

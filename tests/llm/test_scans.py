@@ -84,6 +84,26 @@ def test_licenses_are_not_taken_for_their_neighbours():
     assert find("Licensed under the Apache License, v2") == ["Apache-2.0"]
 
 
+def test_standard_license_headers():
+    find = lambda text: [n.license for n in licenses.Matcher().notices(prose(1, 200) + "\n" + text + "\n" + prose(2, 200))]
+    gnu = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the"
+        " Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    )
+    assert find(gnu.format("General Public License", 3)) == ["GPL-3.0"]
+    assert find(gnu.format("General Public License", 2)) == ["GPL-2.0"]
+    assert find(gnu.format("Lesser General Public License", 2.1)) == ["LGPL-2.1"]
+    assert find("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.") == ["MPL-2.0"]
+    assert find("Released under the ISC License.") == ["ISC"] and find("Licensed under CC BY 3.0.") == ["CC-BY-3.0"]
+    bsd = licenses._BSD.replace(" 1. ", "\n * ").replace(" 2. ", "\n * ")
+    end = "\nTHIS SOFTWARE IS PROVIDED BY THE AUTHORS"
+    assert find(bsd + end) == ["BSD-2-Clause"]
+    assert find(f"{bsd}\n * Neither the name of Some Firm nor the names of its contributors may be used to endorse products{end}") == ["BSD-3-Clause"]
+    assert find("Released under the MIT License. " * 3) == ["MIT"] * 3
+    assert find("// SPDX-License-Identifier: EPL-2.0") == ["EPL-2.0"]
+    assert find("# SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0) OR MIT") == ["GPL-2.0", "MIT"]
+
+
 def test_languages(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     model = language.fit_languages(docs.where(~language.held_out()))
