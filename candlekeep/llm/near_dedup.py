@@ -12,6 +12,9 @@ linked if their weighted Jaccard similarity is ``SIMILARITY`` or more.
    all buckets, and with the smallest id: at most two per band, never all pairs. Of a group
    that stems from one text, that text has the most companions.
 4. Each pair is verified on its whole multisets; connected texts form a class.
+5. Where a bucket still holds several classes, its texts are compared across classes as well. Pairs
+   that can't be similar enough are left out by an exact bound: texts are sorted by how rare their
+   windows are, and what follows the first common window in both must suffice for the similarity.
 
 A null text counts as empty; all empty texts are equal. A text of fewer than five words is one
 window. Classes are named by their smallest id; ties go to the smaller id. Rows that repeat
@@ -40,6 +43,10 @@ COMMON = 0.04
 DAMPING = 0.2
 #: Steps of a window's weight; its number is kept in the lowest bits of the window's hash.
 LEVELS = 16
+#: Bits of a window's hash that choose its cell when windows are ordered by how rare they are.
+ORDER_BITS = 20
+#: Room for rounding in sums of weights.
+SLACK = 1e-6
 _DRAWS = 1 << 12
 _IDENTITY = np.uint64((1 << 40) - 1)
 
@@ -152,11 +159,15 @@ def sign(docs: DataFrame, levels: np.ndarray) -> DataFrame:
     return map_texts(docs, work, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, digest binary, bands array<long>")
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) to verify, from (id, bands)."""
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """(id, band, key, size) for each bucket of two or more texts, from (id, bands)."""
     keyed = materialize(texts.select("id", F.posexplode("bands").alias("band", "key")))
     buckets = keyed.groupBy("band", "key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = materialize(keyed.join(buckets, ["band", "key"]))
+    return materialize(keyed.join(buckets, ["band", "key"]))
+
+
+def leader_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a text and a leader of one of its buckets."""
     companions = shared.groupBy("id").agg(F.sum("size").alias("companions"))
     ranked = materialize(shared.join(companions, "id"))
     leaders = ranked.groupBy("band", "key").agg(F.max(F.struct("companions", (-F.col("id")).alias("other"))).alias("top"), F.min("id").alias("least"))
@@ -164,9 +175,64 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
     return pairs.where("id != leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
 
 
+def _weights(hashes: np.ndarray) -> np.ndarray:
+    return 1 - DAMPING * (hashes & np.uint64(LEVELS - 1)).astype(float) / (LEVELS - 1)
+
+
+def _rarity(texts: DataFrame, levels: np.ndarray) -> np.ndarray:
+    """How many windows of ``texts`` fall into each of the cells that order them."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.zeros(1 << ORDER_BITS, np.int64)
+        for batch in batches:
+            for part in slices(batch):
+                hashes = weighted_windows(part.column("text"), levels)[0]
+                cells += np.bincount((hashes >> np.uint64(64 - ORDER_BITS)).astype(np.int64), minlength=len(cells))
+        used = np.flatnonzero(cells)
+        yield pa.record_batch([pa.array(used), pa.array(cells[used])], ["cell", "n"])
+
+    found = texts.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    cells = np.zeros(1 << ORDER_BITS, np.int32)
+    cells[found["cell"].to_numpy()] = found["n"].to_numpy()
+    return cells
+
+
+def pairs_across_classes(shared: DataFrame, classes: DataFrame, docs: DataFrame, levels: np.ndarray, similarity: float) -> DataFrame:
+    """Pairs (a, b) of different classes that may be similar enough, among the texts of all buckets that hold several classes."""
+    named = shared.join(classes, "id", "left").select("id", "band", "key", "size", F.coalesce("component", "id").alias("class"))
+    # In a bucket of two, both were compared.
+    several = named.where("size > 2").groupBy("band", "key").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most")
+    ids = small_table(named.join(several, ["band", "key"], "left_semi").select(F.col("id").alias("doc_id"), "class").distinct())
+    texts = materialize(docs.join(ids, "doc_id").select("doc_id", "class", "text"))
+    cells = _rarity(texts, levels)
+
+    def rarest(part: pa.RecordBatch) -> pa.RecordBatch:
+        hashes, counts, _ = weighted_windows(part.column("text"), levels)
+        text = np.repeat(np.arange(len(counts)), counts)
+        hashes = hashes[np.lexsort((hashes, cells[(hashes >> np.uint64(64 - ORDER_BITS)).astype(np.int64)], text))]
+        weight = _weights(hashes)
+        total = np.bincount(text, weight, len(counts))
+        before = np.cumsum(weight) - weight
+        rest = total[text] - (before - np.append(0, np.cumsum(total))[text])
+        first = rest >= similarity * total[text] - SLACK
+        rows = pa.array(text[first])
+        return pa.record_batch(
+            [part.column("doc_id").take(rows), part.column("class").take(rows), pa.array(hashes[first].view(np.int64)), pa.array(rest[first]), pa.array(total[text[first]])],
+            ["id", "class", "window", "rest", "total"],
+        )
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    rare = materialize(map_texts(texts, rarest, f"id {kind}, class {kind}, window long, rest double, total double"))
+    share = similarity / (1 + similarity)
+    light = rare.where(F.col("rest") >= 2 * share * F.col("total") - SLACK).alias("x")
+    enough = F.least("x.rest", "y.rest") >= share * (F.col("x.total") + F.col("y.total")) - SLACK
+    near = (F.col("x.window") == F.col("y.window")) & (F.col("x.class") != F.col("y.class")) & (F.col("x.total") <= F.col("y.total") + SLACK) & enough
+    return light.join(rare.alias("y"), near).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
 def weighted_jaccard(a: np.ndarray, b: np.ndarray) -> float:
     """Similarity of two texts from their sorted weighted windows."""
-    weigh = lambda h: float((1 - DAMPING * (h & np.uint64(LEVELS - 1)).astype(float) / (LEVELS - 1)).sum())
+    weigh = lambda h: float(_weights(h).sum())
     common = weigh(np.intersect1d(a, b, assume_unique=True))
     return common / max(weigh(a) + weigh(b) - common, 1e-12)
 
@@ -200,8 +266,10 @@ def near_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     signed = materialize(sign(docs, levels))
     texts = materialize(signed.groupBy("digest").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies")))
     kept = signed.join(texts.select(F.col("id").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi").dropDuplicates(["doc_id"])
-    links = materialize(verified(materialize(candidate_pairs(kept.select(F.col("doc_id").alias("id"), "bands"))), docs, levels, similarity))
-    classes = components(links)
+    shared = shared_buckets(kept.select(F.col("doc_id").alias("id"), "bands"))
+    links = materialize(verified(materialize(leader_pairs(shared)), docs, levels, similarity))
+    across = materialize(pairs_across_classes(shared, components(links), docs, levels, similarity))
+    classes = components(links.union(verified(across, docs, levels, similarity)))
     named = texts.join(classes, "id", "left").select("digest", F.coalesce("component", "id").alias("class_id"), "copies", F.col("component").isNotNull().alias("linked"))
     # Most texts are in no class with another; only the others are looked up.
     grouped = materialize(named.where("copies > 1 or linked").select("digest", "class_id"))

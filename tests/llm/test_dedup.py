@@ -62,6 +62,21 @@ def test_near_copies(spark):
     assert near_dedup.drop_near_copies(table(spark, texts)).count() == found.nunique()
 
 
+def test_near_copies_within_a_family(spark):
+    """Texts from one template, too far from each other to be copies, each with one close copy."""
+    made = random.Random(2)
+    texts = []
+    for i in range(60):
+        words = prose(1, 300).split()
+        for k in made.sample(range(300), 6):
+            words[k] = f"new{i}"
+        texts.append(" ".join(words))
+        words[made.randrange(300)] = "other"
+        texts.append(" ".join(words))
+    found = near_dedup.near_classes(table(spark, texts)).toPandas().set_index("doc_id").class_id
+    assert [i for i in range(0, 120, 2) if found[i] != found[i + 1]] == []
+
+
 def _without_repeats(texts: list[str | None]) -> list[tuple[int, int, bytes]]:
     seen, out = set(), []
     for t in texts:
