@@ -10,7 +10,8 @@ common end. Fragments of neighbouring stretches combine into the fragment of bot
 combining gives the same result.
 
 * Neither tokenizer has a token that reaches over a single space between two words, so texts
-  are cut there into units, and each task works out the fragment of a repeated unit once.
+  are cut there into units, and the groups of a unit are worked out once for all texts that a task has in hand.
+  Most units are of Latin letters, digits and punctuation; many of these are encoded at once.
 * A text of more than ``GIANT`` characters is cut into chunks at such spaces. Each chunk is encoded by
   its own task and gives one fragment for each range of ``RANGE`` bytes that it touches. These
   are combined by a tree of Spark tasks, ``FAN`` at a time. A stretch without such a space is encoded as a whole,
@@ -26,6 +27,7 @@ text. Rows that repeat an id each get their own result; extra columns are ignore
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -43,13 +45,20 @@ MODEL_A, MODEL_B = "byte_bpe_50k.json", "piece_bpe_32k.model"
 GIANT = 65_536
 RANGE = 32_768
 FAN = 8
-#: Units that a task remembers.
-REMEMBERED = 200_000
+#: Units that are encoded at once.
+JOINED = 400
 #: A link is kept as A's id times this plus B's id.
 SHIFT = 1 << 32
 
 #: Single spaces between characters that aren't white space to either tokenizer.
 _BETWEEN = re.compile(r"(?<=\S) (?=\S)")
+#: Characters up to U+024F, with common white space between them only: every version of Unicode sorts them alike.
+_LATIN = r"^[!-~\x{a1}-\x{24f}]([\t\n -~\x{a1}-\x{24f}]*[!-~\x{a1}-\x{24f}])?\z"
+#: A space next to what may be white space, or at a text's end: such texts are cut one by one.
+_WHITE = r"[\x00- \x7f-\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_UNEVEN = rf"(?:\A|{_WHITE}) | (?:{_WHITE}|\z)"
+#: How tokenizer A splits texts before it merges bytes.
+_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @dataclass
@@ -118,6 +127,21 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+@dataclass
+class Units:
+    """Of some stretches that begin and end with a group: numbers of A's and B's tokens, groups as text with a semicolon
+    after each, and links."""
+
+    a: np.ndarray
+    b: np.ndarray
+    groups: pa.Array
+    links: pa.Array
+
+
+def _lists(stops: np.ndarray | list[int], values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, stops), pa.int32()), values)
+
+
 @dataclass
 class Aligner:
     """Tokenizer A (a byte-level model of the tokenizers library, as JSON) and B (a SentencePiece model)."""
@@ -125,10 +149,10 @@ class Aligner:
     model_a: bytes
     model_b: bytes
     _ready: tuple | None = field(default=None, repr=False)
-    _known: dict = field(default_factory=dict, repr=False)
+    _fast: tuple | None = field(default=None, repr=False)
 
     def __getstate__(self) -> dict:
-        return {"model_a": self.model_a, "model_b": self.model_b, "_ready": None, "_known": {}}
+        return {"model_a": self.model_a, "model_b": self.model_b, "_ready": None, "_fast": None}
 
     def _parts(self) -> tuple:
         if self._ready is None:
@@ -158,21 +182,98 @@ class Aligner:
             else:
                 yield x, np.cumsum([*map(len, parts_a)]).tolist(), y, np.cumsum([*map(len, parts_b)]).tolist()
 
-    def units(self, texts: list[str]) -> list[list[tuple | None]]:
-        """Per text and unit: numbers of A's and B's tokens, groups as text and links; None for one that loses bytes.
-        Both tokenizers have a token's end where a unit ends, so a unit's fragment is closed on both sides."""
-        split = [_BETWEEN.split(t) if t else [] for t in texts]
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
-        known = self._known
-        new = list({u for t in split for u in t if u not in known})
-        for unit, found in zip(new, self.tokens(new) if new else (), strict=True):
-            if found is None:
-                known[unit] = None
-            else:
-                done = fragment(*found)
-                known[unit] = len(found[0]), len(found[2]), ";".join(done.whole()), np.array(done.links, np.int64).tobytes()
-        return [[known[u] for u in t] for t in split]
+    def _tables(self) -> tuple:
+        """For ``joined``: A as ranks, sizes of tokens, ids as text with what follows them in a group, and B's tokens. A's vocabulary
+        numbers its tokens in the order in which they are merged, so ids serve as ranks; None if they don't."""
+        if self._fast is None:
+            import tiktoken
+
+            _, bytes_a, _, bytes_b = self._parts()
+            model = json.loads(self.model_a)
+            special = {t["id"] for t in model["added_tokens"]}
+            ranks = {t: i for i, t in bytes_a.items() if i not in special}
+            merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["model"]["merges"]]
+            order = [model["model"]["vocab"][m] for m in merged]
+            split = model["pre_tokenizer"]
+            fits = order == sorted(order) and split["type"] == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"] and model["normalizer"] is None
+            fast = tiktoken.Encoding("a", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={}) if fits else None
+            size_a = np.zeros(max(bytes_a) + 1, np.int64)
+            size_a[list(bytes_a)] = [*map(len, bytes_a.values())]
+            texts = pa.array([f"{i}{end}" for n, ends in ((len(size_a), ",|"), (len(bytes_b), ",;")) for end in ends for i in range(n)])
+            self._fast = fast, size_a, np.array([*map(len, bytes_b)]), texts, pa.array(bytes_b, pa.binary())
+        return self._fast
+
+    def joined(self, units: pa.Array) -> Units:
+        """Of units of Latin characters, which are encoded as one text."""
+        fast, size_a, size_b, texts, plain = self._tables()
+        model = self._parts()[2]
+        text = " ".join(units.to_pylist())
+        a, b = np.array(fast.encode_ordinary(" " + text)), model.encode(text, return_type="numpy")
+        given_back = pc.binary_join(_lists([len(b)], plain.take(pa.array(b))), b"")[0].as_py()
+        if given_back != b" " + text.encode():
+            return self.alone(units)
+        ends_a, ends_b = np.cumsum(size_a[a]), np.cumsum(size_b[b])
+        closes_a = ends_b[np.searchsorted(ends_b, ends_a)] == ends_a
+        closes_b = ends_a[np.searchsorted(ends_a, ends_b)] == ends_b
+        # Tokens by group, A's before B's.
+        group = np.concatenate([2 * (np.cumsum(closes_a) - closes_a), 2 * (np.cumsum(closes_b) - closes_b) + 1])
+        code = np.concatenate([a + closes_a * len(size_a), 2 * len(size_a) + b + closes_b * len(size_b)])
+        written = texts.take(pa.array(code[np.argsort(group, kind="stable")]))
+        stops = np.cumsum(pc.binary_length(units).to_numpy().astype(np.int64) + 1)
+        upto_a, upto_b = np.searchsorted(ends_a, stops, "right"), np.searchsorted(ends_b, stops, "right")
+        groups = pc.binary_join(_lists(upto_a + upto_b, written), "")
+        links = a[closes_a] * SHIFT + b[closes_b]
+        return Units(np.diff(upto_a, prepend=0), np.diff(upto_b, prepend=0), groups, _lists(np.cumsum(closes_a)[upto_a - 1], pa.array(links)))
+
+    def alone(self, units: pa.Array) -> Units:
+        """Of any units, each encoded by itself. One that loses bytes has no tokens."""
+        rows = []
+        for found in self.tokens(units.to_pylist()):
+            done = fragment(*found) if found else Fragment()
+            rows.append((len(found[0]), len(found[2]), "".join(g + ";" for g in done.whole()), done.links) if found else (0, 0, "", []))
+        a, b, groups, links = zip(*rows, strict=True)
+        return Units(np.array(a), np.array(b), pa.array(groups), pa.array(links, pa.list_(pa.int64())))
+
+    @staticmethod
+    def cut(texts: pa.Array) -> pa.ListArray:
+        """The units of each text; none of an empty one."""
+        uneven = pc.match_substring_regex(texts, _UNEVEN)
+        even = pc.split_pattern(texts.filter(pc.invert(uneven)), " ")
+        others = pa.array([_BETWEEN.split(t) for t in texts.filter(uneven).to_pylist()], pa.list_(pa.string()))
+        order = np.argsort(np.argsort(uneven.to_numpy(zero_copy_only=False), kind="stable"), kind="stable")
+        lists = pa.concat_arrays([even, others]).take(pa.array(order))
+        return pc.if_else(pc.equal(texts, ""), pa.scalar([], lists.type), lists)
+
+    def texts(self, texts: pa.Array) -> Units:
+        """Of whole texts: both tokenizers have a token's end where a unit ends, so what is known of units is put side by side."""
+        split = self.cut(texts)
+        each = split.flatten().dictionary_encode()
+        if not len(each):
+            none = np.zeros(len(texts), np.int64)
+            return Units(none, none, pa.array([""] * len(texts)), pa.array([[]] * len(texts), pa.list_(pa.int64())))
+        units = each.dictionary
+        latin = pc.match_substring_regex(units, _LATIN).to_numpy(zero_copy_only=False) & (self._tables()[0] is not None)
+        order = np.argsort(~latin, kind="stable")
+        units, many = units.take(pa.array(order)), int(latin.sum())
+        parts = [self.joined(units[i : min(i + JOINED, many)]) for i in range(0, many, JOINED)]
+        parts += [self.alone(units[i : i + JOINED]) for i in range(many, len(units), JOINED)]
+        a, b = (np.concatenate([getattr(p, side) for p in parts]) for side in ("a", "b"))
+        groups, links = (pa.concat_arrays([getattr(p, c) for p in parts]) for c in ("groups", "links"))
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        codes = place[each.indices.to_numpy()]
+        stops = np.cumsum(pc.list_value_length(split).to_numpy())
+        sums = [np.diff(np.append(0, np.cumsum(x[codes]))[np.append(0, stops)]) for x in (a, b, a == 0)]
+        lost = sums[2] > 0
+        chosen = pa.array(codes)
+        written = pc.binary_join(_lists(stops, groups.take(chosen)), "")
+        taken = links.take(chosen)
+        sizes = np.append(0, np.cumsum(pc.list_value_length(taken).to_numpy()))
+        linked = _lists(sizes[stops], taken.flatten())
+        if lost.any():
+            written = pc.if_else(pa.array(lost), "", written)
+            linked = pa.array([[] if gone else x for gone, x in zip(lost.tolist(), linked.to_pylist(), strict=True)], pa.list_(pa.int64()))
+        return Units(np.where(lost, 0, sums[0]), np.where(lost, 0, sums[1]), pc.utf8_rtrim(written, ";"), linked)
 
 
 def load_aligner(folder: str | None = None) -> Aligner:
@@ -185,14 +286,6 @@ def load_aligner(folder: str | None = None) -> Aligner:
     return Aligner(*models)
 
 
-def _aligned(ids: pa.Array, rows: list[tuple[int, int, str, bytes]]) -> pa.RecordBatch:
-    """A batch of results: numbers of tokens, groups, links."""
-    flat = np.frombuffer(b"".join(r[3] for r in rows), np.int64)
-    offsets = np.append(0, np.cumsum([len(r[3]) // 8 for r in rows])).astype(np.int32)
-    links = pa.ListArray.from_arrays(offsets, pa.array(flat))
-    return pa.record_batch([ids, pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()), pa.array([r[2] for r in rows], pa.string()), links], ["doc_id", "n_a", "n_b", "groups", "links"])
-
-
 _FRAGMENTS = "row long, range long, start long, fine boolean, n_a long, n_b long, head_a array<long>, head_b array<long>, closed boolean, groups string, links array<long>, tail_a array<long>, tail_b array<long>"
 
 
@@ -275,13 +368,8 @@ def align(docs: DataFrame, aligner: Aligner, giant: int = GIANT, reach: int = RA
     docs = docs.select("doc_id", text_or_empty().alias("text"))
 
     def work(part: pa.RecordBatch) -> pa.RecordBatch:
-        rows = []
-        for units in aligner.units(part.column("text").to_pylist()):
-            if None in units:
-                units = []
-            a, b, groups, links = zip(*units, strict=True) if units else ((), (), (), ())
-            rows.append((sum(a), sum(b), ";".join(groups), b"".join(links)))
-        return _aligned(part.column("doc_id"), rows)
+        found = aligner.texts(part.column("text"))
+        return pa.record_batch([part.column("doc_id"), pa.array(found.a), pa.array(found.b), found.groups, found.links], ["doc_id", "n_a", "n_b", "groups", "links"])
 
     short = map_texts(docs.where(F.length("text") <= giant), work, f"doc_id {kind}, n_a long, n_b long, groups string, links array<long>")
     # Written first, so that a row keeps its number when a task is repeated.
