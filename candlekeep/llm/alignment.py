@@ -47,6 +47,8 @@ RANGE = 32_768
 FAN = 8
 #: Units that are encoded at once.
 JOINED = 400
+#: Links that a task looks up at once.
+LINKS = 200_000
 #: A link is kept as A's id times this plus B's id.
 SHIFT = 1 << 32
 
@@ -389,12 +391,24 @@ def align(docs: DataFrame, aligner: Aligner, giant: int = GIANT, reach: int = RA
     )
 
 
+def _by_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts of the batches with at most ``LINKS`` links, or one row."""
+    for batch in batches:
+        upto = np.cumsum(pc.list_value_length(batch.column("links")).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < len(batch):
+            held = upto[start - 1] if start else 0
+            stop = max(int(np.searchsorted(upto, held + LINKS, "right")), start + 1)
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def link_counts(aligned: DataFrame) -> pa.Table:
     """link and n for every pair of ids that is linked somewhere, sorted by link."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, n = np.empty(0, np.int64), np.empty(0, np.int64)
-        for batch in batches:
+        for batch in _by_links(batches):
             new, times = np.unique(batch.column("links").flatten().to_numpy(), return_counts=True)
             links, place = np.unique(np.concatenate([links, new]), return_inverse=True)
             n = np.bincount(place, np.concatenate([n, times]), len(links)).astype(np.int64)
@@ -416,7 +430,7 @@ def link_strength(aligned: DataFrame) -> DataFrame:
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, n, best = table.value
-        for batch in batches:
+        for batch in _by_links(batches):
             column = batch.column("links")
             place = np.searchsorted(links, column.flatten().to_numpy())
             ends = np.append(0, np.cumsum(pc.list_value_length(column).to_numpy(zero_copy_only=False))).astype(np.int64)
