@@ -1,44 +1,45 @@
 """Decoding and validating the landed vendor bodies.
 
 Bodies are decoded with fixed schemas by ``from_json`` (JVM-side, no Python).
-A body that is NULL, truncated or not a JSON object is flagged ``corrupt``
-rather than silently turning into NULL fields, so a load can fail its run.
+A body that is NULL, truncated, followed by anything but white space, or not a
+JSON object is flagged ``corrupt`` rather than silently turning into NULL
+fields, so a load can fail its run. A field of another type than expected is
+NULL by itself and leaves the body's other fields alone.
+
+``from_json`` stops reading after the first complete value. So that it reads the
+whole text, a body is decoded as the first of two entries of a JSON list, the second
+being an end mark: only a body that is exactly one value leaves the mark in second place.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.columns import epoch_to_instant, text_to_date, to_float
 from ..schemas import (
     CANDLE_MEASURES,
     CANDLE_PAYLOAD_SCHEMA,
-    CORRUPT_FIELD,
     LISTING_ENTRY_SCHEMA,
     PROFILE_PAYLOAD_SCHEMA,
     PROFILE_TEXT_FIELDS,
 )
 
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE"}
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "end of body"
 
 
-def _decode(data: Column, schema) -> Column:
-    return F.from_json(data, schema, _JSON_OPTIONS)
+def _decode(data: Column, schema: T.StructType) -> Column:
+    """The list of the decoded body and the end mark; NULL or of another shape for a corrupt body."""
+    marked = T.StructType([*schema.fields, T.StructField(_END, T.BooleanType())])
+    return F.from_json(F.concat(F.lit("["), data, F.lit(f',{{"{_END}":true}}]')), T.ArrayType(marked), _JSON_OPTIONS)
 
 
-def _corrupt(data: Column, decoded: Column) -> Column:
-    """True when the body is NULL or does not decode as one JSON object."""
-    return (
-        data.isNull()
-        | decoded.isNull()
-        | decoded.getField(CORRUPT_FIELD).isNotNull()
-    )
-
-
-def is_json_object(data: Column, schema=LISTING_ENTRY_SCHEMA) -> Column:
-    decoded = _decode(data, schema)
-    return ~_corrupt(data, decoded)
+def _corrupt(decoded: Column) -> Column:
+    """True when the body is NULL or not exactly one JSON object."""
+    whole = (F.size(decoded) == 2) & decoded[0].isNotNull() & decoded[1][_END]
+    return ~F.coalesce(whole, F.lit(False))
 
 
 # ---------------------------------------------------------------- listing
@@ -47,12 +48,12 @@ def decode_symbols(landed_symbols: DataFrame) -> DataFrame:
     """Listing entries: the symbol comes from the JSON, not the column."""
     j = _decode(F.col("data"), LISTING_ENTRY_SCHEMA)
     d = landed_symbols.select("job_run_id", F.col("data"), j.alias("j"))
-    bad = _corrupt(F.col("data"), F.col("j"))
+    bad = _corrupt(F.col("j"))
     return d.select(
         "job_run_id",
-        F.when(~bad, F.col("j.symbol")).alias("symbol"),
-        F.when(~bad, F.col("j.displaySymbol")).alias("display_symbol"),
-        F.when(~bad, F.col("j.description")).alias("description"),
+        F.when(~bad, F.col("j")[0]["symbol"]).alias("symbol"),
+        F.when(~bad, F.col("j")[0]["displaySymbol"]).alias("display_symbol"),
+        F.when(~bad, F.col("j")[0]["description"]).alias("description"),
         bad.alias("corrupt"),
     )
 
@@ -80,14 +81,11 @@ def distinct_symbol_rows(landed_symbols: DataFrame) -> DataFrame:
 
 
 def duplicate_listing_symbols(landed_symbols: DataFrame) -> DataFrame:
-    """Per run, symbols that distinct valid listing entries repeat.
-
-    Output: job_run_id, symbol, entries (distinct landed rows with that symbol).
-    Exact repeated landed rows are one entry, as in the landing key.
-    """
-    valid = valid_symbols(decode_symbols(distinct_symbol_rows(landed_symbols)))
+    """Per run, symbols that more than one valid listing entry names, exact
+    repeats included. Output: job_run_id, symbol, entries."""
     return (
-        valid.groupBy("job_run_id", "symbol")
+        valid_symbols(decode_symbols(landed_symbols))
+        .groupBy("job_run_id", "symbol")
         .agg(F.count(F.lit(1)).alias("entries"))
         .where(F.col("entries") > 1)
     )
@@ -96,15 +94,15 @@ def duplicate_listing_symbols(landed_symbols: DataFrame) -> DataFrame:
 def offered_symbols(landed_symbols: DataFrame) -> DataFrame:
     """Per run, the typed listing entries it offers to the staged symbols.
 
-    A run whose listing repeats a symbol offers nothing: its listing key is
-    broken and the load fails. Output: job_run_id, symbol, display_symbol,
-    description, one row per symbol.
+    A run whose listing repeats a symbol, even in exactly the same entry, offers
+    nothing: its listing key is broken and the load fails. Output: job_run_id,
+    symbol, display_symbol, description, one row per symbol.
     """
-    typed = typed_symbols(
-        valid_symbols(decode_symbols(distinct_symbol_rows(landed_symbols)))
+    counted = typed_symbols(valid_symbols(decode_symbols(landed_symbols))).groupBy("job_run_id", "symbol").agg(
+        F.first("display_symbol").alias("display_symbol"),
+        F.first("description").alias("description"),
+        F.count(F.lit(1)).alias("_n"),
     )
-    per_key = Window.partitionBy("job_run_id", "symbol")
-    counted = typed.withColumn("_n", F.count(F.lit(1)).over(per_key))
     broken = counted.where(F.col("_n") > 1).select("job_run_id").distinct()
     return counted.drop("_n").join(broken, "job_run_id", "left_anti")
 
@@ -120,18 +118,18 @@ def decode_candles(landed_candles: DataFrame, measure_type: str = "float") -> Da
     d = landed_candles.select(
         "job_run_id", "symbol", "from_ts", "to_ts", "data", j.alias("j")
     )
-    bad = _corrupt(F.col("data"), F.col("j"))
+    bad = _corrupt(F.col("j"))
     cols = [
         "job_run_id",
         "symbol",
         "from_ts",
         "to_ts",
-        F.when(~bad, F.col("j.s")).alias("status"),
-        F.when(~bad, F.col("j.t")).alias("t"),
+        F.when(~bad, F.col("j")[0]["s"]).alias("status"),
+        F.when(~bad, F.col("j")[0]["t"]).alias("t"),
     ]
     for letter, name in CANDLE_MEASURES:
         cols.append(
-            F.when(~bad, F.transform(f"j.{letter}", lambda x: x.cast(measure_type))).alias(name)
+            F.when(~bad, F.transform(F.col("j")[0][letter], lambda x: x.cast(measure_type))).alias(name)
         )
     cols.append(bad.alias("corrupt"))
     return d.select(*cols)
@@ -225,13 +223,13 @@ def decode_profiles(landed_profiles: DataFrame) -> DataFrame:
     requested one (the column)."""
     j = _decode(F.col("data"), PROFILE_PAYLOAD_SCHEMA)
     d = landed_profiles.select("job_run_id", "symbol", "data", j.alias("j"))
-    bad = _corrupt(F.col("data"), F.col("j"))
+    bad = _corrupt(F.col("j"))
     cols = ["job_run_id", "symbol"]
-    texts = {dst: F.when(~bad, F.col(f"j.{src}")) for src, dst in PROFILE_TEXT_FIELDS}
+    texts = {dst: F.when(~bad, F.col("j")[0][src]) for src, dst in PROFILE_TEXT_FIELDS}
     for name in ("country", "currency", "exchange", "name", "ticker", "ipo"):
         cols.append(texts[name].alias(name))
-    cols.append(to_float(F.when(~bad, F.col("j.marketCapitalization"))).alias("market_capitalization"))
-    cols.append(to_float(F.when(~bad, F.col("j.shareOutstanding"))).alias("share_outstanding"))
+    cols.append(to_float(F.when(~bad, F.col("j")[0]["marketCapitalization"])).alias("market_capitalization"))
+    cols.append(to_float(F.when(~bad, F.col("j")[0]["shareOutstanding"])).alias("share_outstanding"))
     for name in ("logo", "phone", "web_url", "industry"):
         cols.append(texts[name].alias(name))
     cols.append(bad.alias("corrupt"))
@@ -281,8 +279,7 @@ def undecodable_payloads(
 
     def bad_rows(df: DataFrame, source: str, schema, extra: list[str]) -> DataFrame:
         rows = df.select("job_run_id", "symbol", *extra, "data").distinct()
-        j = _decode(F.col("data"), schema)
-        return rows.where(_corrupt(F.col("data"), j)).select(
+        return rows.where(_corrupt(_decode(F.col("data"), schema))).select(
             F.lit(source).alias("source"),
             "job_run_id",
             "symbol",

@@ -67,7 +67,7 @@ def key_violations(spark: SparkSession, root: str) -> DataFrame:
             .select(F.lit(name).alias("table_name"), "job_run_id", "symbol", "distinct_rows")
         )
 
-    listing = payloads.duplicate_listing_symbols(land.landed_symbols).select(
+    listing = payloads.duplicate_listing_symbols(payloads.distinct_symbol_rows(land.landed_symbols)).select(
         F.lit("landed_symbols").alias("table_name"),
         "job_run_id",
         "symbol",
@@ -97,8 +97,7 @@ def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
 
     def run_orphans(df: DataFrame, source: str) -> DataFrame:
         return (
-            df.distinct()
-            .where(F.col("job_run_id").isNotNull())
+            df.where(F.col("job_run_id").isNotNull())
             .join(run_ids, "job_run_id", "left_anti")
             .groupBy("job_run_id")
             .agg(F.count(F.lit(1)).alias("row_count"))
@@ -111,8 +110,7 @@ def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
 
     definitions = land.job_definitions.select(F.col("id").alias("job_definition_id"))
     definition_orphans = (
-        land.job_runs.distinct()
-        .where(F.col("job_definition_id").isNotNull())
+        land.job_runs.where(F.col("job_definition_id").isNotNull())
         .join(definitions, "job_definition_id", "left_anti")
         .groupBy("job_definition_id")
         .agg(F.count(F.lit(1)).alias("row_count"))
@@ -125,8 +123,9 @@ def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
     out = symbol_orphans(ctx.current_candles(), "candles").unionByName(
         symbol_orphans(ctx.current_profiles(), "profiles")
     )
-    for name in ("landed_symbols", "landed_candles", "landed_profiles", "fetch_errors"):
-        out = out.unionByName(run_orphans(land.table(name), name))
+    for name in ("landed_symbols", "landed_candles", "landed_profiles"):
+        out = out.unionByName(run_orphans(land.table(name).distinct(), name))
+    out = out.unionByName(run_orphans(land.fetch_errors, "fetch_errors"))
     return out.unionByName(definition_orphans)
 
 
@@ -198,7 +197,9 @@ def load_coverage(spark: SparkSession, root: str) -> DataFrame:
         .unionByName(
             errors.where(F.col("endpoint") == "profile").select("job_run_id", F.lit("prof_req").alias("kind"), "symbol")
         )
-        .unionByName(errors.select("job_run_id", F.lit("error").alias("kind"), F.lit(None).cast("string").alias("symbol")))
+        # Runs of which only errors or invalid listing entries are known have a row too.
+        .unionByName(errors.select("job_run_id", F.lit("seen").alias("kind"), F.lit(None).cast("string").alias("symbol")))
+        .unionByName(land.landed_symbols.select("job_run_id", F.lit("seen").alias("kind"), F.lit(None).cast("string").alias("symbol")))
         .distinct()
     )
 

@@ -115,7 +115,7 @@ CANDLE_REPLAY = _replay("cc", "lww", "ok_runs", 'symbol, "timestamp"', MEASURES)
 # Listing entries: distinct landed rows, symbol from the JSON; a run whose
 # listing repeats a symbol offers nothing.
 SYMBOL_OFFERS = """
-ls_rows AS (SELECT DISTINCT job_run_id, symbol AS col_symbol, data FROM landed_symbols),
+ls_rows AS (SELECT job_run_id, symbol AS col_symbol, data FROM landed_symbols),
 ls_dec AS (
   SELECT job_run_id, json_extract_string(CASE WHEN json_valid(data) THEN data END, '$.symbol') AS symbol,
          json_extract_string(CASE WHEN json_valid(data) THEN data END, '$.displaySymbol') AS display_symbol,
@@ -528,7 +528,7 @@ undec AS (
 ),
 dups AS (
   SELECT job_run_id, count(*) AS n FROM (
-    SELECT job_run_id, json_extract_string(CASE WHEN json_valid(data) THEN data END, '$.symbol') AS s FROM (SELECT DISTINCT job_run_id, symbol, data FROM landed_symbols)
+    SELECT job_run_id, json_extract_string(CASE WHEN json_valid(data) THEN data END, '$.symbol') AS s FROM landed_symbols
     WHERE coalesce(CASE WHEN json_valid(data) THEN json_type(data) = 'OBJECT' END, false) AND json_extract_string(CASE WHEN json_valid(data) THEN data END, '$.symbol') <> ''
     GROUP BY ALL HAVING count(*) > 1) GROUP BY job_run_id
 ),
@@ -699,10 +699,10 @@ UNION ALL
 SELECT 'landed_profiles', CAST(job_run_id AS VARCHAR), count(*) FROM (SELECT DISTINCT * FROM landed_profiles)
 WHERE job_run_id IS NOT NULL AND job_run_id NOT IN (SELECT id FROM job_runs WHERE id IS NOT NULL) GROUP BY job_run_id
 UNION ALL
-SELECT 'fetch_errors', CAST(job_run_id AS VARCHAR), count(*) FROM (SELECT DISTINCT * FROM fetch_errors)
+SELECT 'fetch_errors', CAST(job_run_id AS VARCHAR), count(*) FROM fetch_errors
 WHERE job_run_id IS NOT NULL AND job_run_id NOT IN (SELECT id FROM job_runs WHERE id IS NOT NULL) GROUP BY job_run_id
 UNION ALL
-SELECT 'job_runs', CAST(job_definition_id AS VARCHAR), count(*) FROM (SELECT DISTINCT * FROM job_runs)
+SELECT 'job_runs', CAST(job_definition_id AS VARCHAR), count(*) FROM job_runs
 WHERE job_definition_id IS NOT NULL AND job_definition_id NOT IN (SELECT id FROM job_definitions WHERE id IS NOT NULL)
 GROUP BY job_definition_id"""
 

@@ -23,14 +23,12 @@ DEFAULT_ZONE = "America/Chicago"
 
 # Decoding schemas for the landed JSON bodies (vendor field names, case-sensitive).
 # Numbers are read as double and narrowed to float afterwards.
-CORRUPT_FIELD = "_corrupt_record"
 
 LISTING_ENTRY_SCHEMA = T.StructType(
     [
         T.StructField("symbol", T.StringType()),
         T.StructField("displaySymbol", T.StringType()),
         T.StructField("description", T.StringType()),
-        T.StructField(CORRUPT_FIELD, T.StringType()),
     ]
 )
 
@@ -43,7 +41,6 @@ CANDLE_PAYLOAD_SCHEMA = T.StructType(
         T.StructField("l", T.ArrayType(T.DoubleType())),
         T.StructField("c", T.ArrayType(T.DoubleType())),
         T.StructField("v", T.ArrayType(T.DoubleType())),
-        T.StructField(CORRUPT_FIELD, T.StringType()),
     ]
 )
 
@@ -65,7 +62,6 @@ PROFILE_PAYLOAD_SCHEMA = T.StructType(
     + [
         T.StructField("marketCapitalization", T.DoubleType()),
         T.StructField("shareOutstanding", T.DoubleType()),
-        T.StructField(CORRUPT_FIELD, T.StringType()),
     ]
 )
 

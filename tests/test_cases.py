@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from candlekeep.functions.columns import local_midnight_before
 from candlekeep.operators import history, payloads, rolling
+from candlekeep.plans.audit import load_coverage
 
 UTC = dt.timezone.utc
 
@@ -49,12 +50,51 @@ def test_listing_validity_keeps_spaces_and_case(spark):
 
 def test_repeated_symbol_breaks_the_listing(spark):
     rows = [(1, "X", '{"symbol":"X","description":"one"}'), (1, "X", '{"symbol":"X","description":"two"}'),
-            (2, "X", '{"symbol":"X"}'), (2, "X", '{"symbol":"X"}')]
+            (2, "X", '{"symbol":"X"}'), (2, "X", '{"symbol":"X"}'),
+            (3, "X", '{"symbol":"X"}'), (3, None, '{"symbol":""}'), (3, None, '{"symbol":""}')]
     df = spark.createDataFrame(rows, "job_run_id bigint, symbol string, data string")
-    offered = payloads.offered_symbols(df).collect()
-    # Run 1 repeats X with different entries and offers nothing; run 2 only
-    # has an exact repeated row, which counts once.
-    assert [(r.job_run_id, r.symbol) for r in offered] == [(2, "X")]
+    # Runs 1 and 2 name X twice, whether the entries differ or not, and offer
+    # nothing; what run 3 repeats isn't a valid entry.
+    assert [(r.job_run_id, r.symbol) for r in payloads.offered_symbols(df).collect()] == [(3, "X")]
+    assert {r.job_run_id for r in payloads.duplicate_listing_symbols(df).collect()} == {1, 2}
+
+
+def test_only_whole_json_objects_are_decoded(spark):
+    # Bodies damaged on purpose for the test.
+    corrupt = [None, "", " ", "null", "5", "[1]", '{"name":"x"', '{"name":"x"} junk', '{"name":"x"}{"name":"y"}',
+               '{"name":"x"},{"name":"y"}', '{"name":"x"}]', '{"name":"x"}}', "{'name':'x'}", '{"marketCapitalization":NaN}']
+    sound = {' {"name":"x"}\n': ("x", None), "{}": (None, None), '{"name":"x","marketCapitalization":"12"}': ("x", None),
+             '{"name":"x","marketCapitalization":12}': ("x", 12.0), '{"name":null,"marketCapitalization":[1]}': (None, None)}
+    rows = [(1, "P", body) for body in [*corrupt, *sound]]
+    df = spark.createDataFrame(rows, "job_run_id bigint, symbol string, data string")
+    decoded = payloads.decode_profiles(df).collect()
+    assert [r.corrupt for r in decoded] == [True] * len(corrupt) + [False] * len(sound)
+    assert [(r.name, r.market_capitalization) for r in decoded[len(corrupt):]] == list(sound.values())
+    assert all(r.name is None for r in decoded[: len(corrupt)])
+
+
+def test_an_array_of_another_type_is_absent(spark):
+    rows = [(1, "A", '{"s":"ok","t":["x"],"o":[1]}'), (1, "B", '{"s":"ok","t":[1]} junk')]
+    df = spark.createDataFrame(rows, "job_run_id bigint, symbol string, data string").select(
+        "job_run_id", "symbol", F.lit(None).cast("timestamp").alias("from_ts"),
+        F.lit(None).cast("timestamp").alias("to_ts"), "data",
+    )
+    a, b = payloads.decode_candles(df).orderBy("symbol").collect()
+    assert (a.corrupt, a.status, a.t, a.open) == (False, "ok", None, [1.0])
+    assert (b.corrupt, b.status, b.t) == (True, None, None)
+
+
+def test_coverage_has_runs_with_invalid_entries_only(spark, scratch_dir):
+    symbols = [(5, None, '{"symbol":""}')]
+    empty = {
+        "landed_candles": "job_run_id bigint, symbol string, from_ts timestamp, to_ts timestamp, data string",
+        "landed_profiles": "job_run_id bigint, symbol string, data string",
+        "fetch_errors": "job_run_id bigint, endpoint string, symbol string",
+    }
+    spark.createDataFrame(symbols, "job_run_id bigint, symbol string, data string").write.parquet(f"{scratch_dir}/landed_symbols.parquet")
+    for name, schema in empty.items():
+        spark.createDataFrame([], schema).write.parquet(f"{scratch_dir}/{name}.parquet")
+    assert [tuple(r) for r in load_coverage(spark, scratch_dir).collect()] == [(5, 0, 0, 0, 0, 0, 0)]
 
 
 def test_candle_array_checks(spark):
