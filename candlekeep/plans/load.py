@@ -1,12 +1,9 @@
 """The weekly load of one run, as a job over landed data.
 
-``incremental_load`` validates run R (decodable bodies, unique listing keys,
-candle arrays of equal length) and, when it passes, applies its listing,
-candles, 52-week rows and profiles to the state left by the successful runs
-before it, returning per stage the keys offered and the keys inserted or
-updated. A run that fails validation returns no rows and changes nothing.
-``candlekeep.pipeline`` runs the same steps against a stored state and
-writes them.
+``incremental_load`` takes the staged tables as the successful runs before the
+run left them, puts them into a store, and loads the run into it with
+``pipeline.WeeklyLoad``: the run is recorded as open, validated (decodable
+bodies, unique listing keys, candle arrays of equal length), staged and closed.
 """
 
 from __future__ import annotations
@@ -14,65 +11,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import history, payloads, refresh
-from .context import LoadContext, RunScope
+from ..pipeline import StageStore, WeeklyLoad
+from ..sources.storage import new_state_dir
+from .context import LoadContext
 
-STAGES = ("symbols", "candles", "profiles", "candles_52wk")
 
+def store_before(ctx: LoadContext, run, path: str) -> StageStore:
+    """A store at ``path`` that holds symbols, candles and profiles as they were before ``run``. Earlier 52-week
+    rows are left out: a load works out what they were from the candles."""
+    runs = ctx.applied_runs(upto=run, strictly_before=True)
+    store = StageStore(ctx.spark, path)
+    created = ctx.ledger.where(F.col("id") == F.lit(run.id)).select(F.unix_micros("created")).first()[0]
+    tables = {"symbols": ctx.current_symbols(runs), "candles": ctx.current_candles(runs), "profiles": ctx.current_profiles(runs)}
+    store.seed(tables, [created, run.id])
+    return store
 
-def validation_failures(ctx: LoadContext, run_id: int) -> DataFrame:
-    """One row per rule run ``run_id`` breaks (rule), empty when it passes."""
-    land = ctx.landing
 
-    def own(df: DataFrame) -> DataFrame:
-        return df.where(F.col("job_run_id") == F.lit(run_id))
-
-    undecodable = payloads.undecodable_payloads(
-        own(land.landed_symbols), own(land.landed_candles), own(land.landed_profiles)
-    ).select(F.lit("undecodable_body").alias("rule"))
-    duplicates = payloads.duplicate_listing_symbols(own(land.landed_symbols)).select(
-        F.lit("duplicate_listing_symbol").alias("rule")
-    )
-    invalid = (
-        payloads.checked_candle_payloads(own(land.landed_candles))
-        .where(~F.col("valid"))
-        .select(F.lit("invalid_candle_arrays").alias("rule"))
-    )
-    return undecodable.unionByName(duplicates).unionByName(invalid).distinct()
-
-
-def stage_counts(scope: RunScope) -> DataFrame:
-    """Per stage: rows_staged (distinct keys offered) and rows_modified."""
-
-    def counts(actions: DataFrame, stage: str) -> DataFrame:
-        return actions.agg(
-            F.count(F.lit(1)).alias("rows_staged"),
-            F.count_if(F.col("action") != history.UNCHANGED).alias("rows_modified"),
-        ).select(F.lit(stage).alias("stage"), "rows_staged", "rows_modified")
-
-    wk = refresh.refresh(scope.candles_after, scope.candles_before, scope.changed_candle_keys)
-    return (
-        counts(scope.actions("symbols"), "symbols")
-        .unionByName(counts(scope.candle_actions, "candles"))
-        .unionByName(counts(scope.actions("profiles"), "profiles"))
-        .unionByName(counts(wk, "candles_52wk"))
-    )
-
-
-def incremental_load(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
-    """Counts of the weekly load of run ``run_id`` (default: the last run, in
-    run order, that landed a listing): one row per stage, or none when the
-    run fails validation."""
+def incremental_load(spark: SparkSession, root: str, run_id: int | None = None, store_dir: str | None = None) -> DataFrame:
+    """Load run ``run_id`` (default: the last run, in run order, that landed a
+    listing) into a store at ``store_dir`` (default: a new folder under the session's checkpoint
+    directory). One row per stage with the keys offered and changed, or none when the run fails validation."""
     ctx = LoadContext(spark, root)
     run = ctx.run(run_id, ctx.landing.landed_symbols)
-    scope = RunScope(ctx, run)
-    failures = validation_failures(ctx, run.id)
-    # The verdict is a single aggregate row; the stage counts are only kept
-    # when it is clean.
-    clean = (
-        failures.agg(F.count(F.lit(1)).alias("_failures"))
-        .where(F.col("_failures") == 0)
-        .select(F.lit(1).alias("_k"))
-    )
-    counts = stage_counts(scope).withColumn("_k", F.lit(1))
-    return counts.join(clean, "_k", "left_semi").drop("_k")
+    store = store_before(ctx, run, store_dir or new_state_dir(spark, "incremental_load"))
+    load = WeeklyLoad(spark, root, store)
+    return load.counts_frame(load.run(run.id))

@@ -9,7 +9,7 @@ the error log and successes as landed bodies. This is the one place where
 per-row Python runs: a request is an I/O call, not a column expression.
 
 Tasks can be retried and lazy plans re-evaluated, so callers land the
-responses once (``land_responses``) and read everything else from landing.
+responses once (``sources.landing``) and read everything else from landing.
 Credentials belong in the transport, never in columns.
 """
 
@@ -180,14 +180,3 @@ def landed_profiles(attempts: DataFrame) -> DataFrame:
     return attempts.where(F.col("loaded") & (F.col("endpoint") == "profile")).select(
         "job_run_id", "symbol", F.col("body").alias("data")
     )
-
-
-def land(df: DataFrame, path: str) -> None:
-    """Write landed rows under their run id, replacing only those runs'
-    partitions so a re-run of the same run id replaces its earlier rows."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("job_run_id")
-        .parquet(path)
-    )
