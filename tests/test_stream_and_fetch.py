@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from candlekeep.operators.ledger import fold_ledger
 from candlekeep.plans import lineage, staged
+from candlekeep.schemas import JOB_RUNS_SCHEMA
 from candlekeep.sources import fetch as vendor
-from candlekeep.streaming.candles_stream import CandleStream
+from candlekeep.streaming.candles_stream import LANDED_CANDLES_SCHEMA, CandleStream
 
 from .compare import assert_same_rows
 
@@ -47,6 +49,51 @@ def test_stream_applies_runs_in_run_order_whatever_the_arrival(spark, small_root
     assert_same_rows(stream.current_candles(), expected)
 
 
+def test_late_endings_and_two_payloads(spark, scratch_dir):
+    """Made-up runs: 1 ends after its payload was read, 2 sends a second payload later, 3 turns out to have failed."""
+    landing = os.path.join(scratch_dir, "landing")
+    day = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+
+    def record(*rows):
+        ledger = [(run, 1, day + dt.timedelta(days=run), day + dt.timedelta(days=run, hours=hour), success) for run, hour, success in rows]
+        spark.createDataFrame(ledger, JOB_RUNS_SCHEMA).write.mode("append").parquet(f"{landing}/job_runs.parquet")
+
+    def land(*rows):
+        bodies = [(run, symbol, day, day, '{"s":"ok","t":[86400],"o":[1],"h":[1],"l":[1],"c":[%d],"v":[1]}' % close) for run, symbol, close in rows]
+        spark.createDataFrame(bodies, LANDED_CANDLES_SCHEMA).write.mode("append").parquet(f"{landing}/landed_candles.parquet")
+
+    stream = CandleStream(spark, landing, os.path.join(scratch_dir, "state"), compact_after=2)
+
+    def check(expected):
+        stream.run_available()
+        assert {(r.symbol, r.job_run_id, r.close) for r in stream.current_candles().collect()} == expected
+        assert_same_rows(stream.current_candles(), staged.current_candles(spark, landing).toPandas())
+        assert_same_rows(stream.current_candles_52wk(), lineage.current_candles_52wk(spark, landing).toPandas())
+
+    record((1, 0, None), (2, 1, True), (3, 1, True))
+    land((1, "A", 10), (2, "A", 20), (2, "B", 20), (3, "C", 30), (1, "D", 10))
+    check({("A", 2, 20.0), ("B", 2, 20.0), ("C", 3, 30.0)})
+    record((1, 5, True))
+    check({("A", 2, 20.0), ("B", 2, 20.0), ("C", 3, 30.0), ("D", 1, 10.0)})
+    land((2, "B", 21), (2, "A", 20))
+    check({("A", 2, 20.0), ("C", 3, 30.0), ("D", 1, 10.0)})
+    record((3, 7, False))
+    check({("A", 2, 20.0), ("D", 1, 10.0)})
+    land((2, "E", 5))
+    check({("A", 2, 20.0), ("D", 1, 10.0), ("E", 2, 5.0)})
+    check({("A", 2, 20.0), ("D", 1, 10.0), ("E", 2, 5.0)})
+
+
+def test_a_repeated_batch_writes_the_same(spark, small_root, scratch_dir):
+    stream = CandleStream(spark, small_root, os.path.join(scratch_dir, "state"))
+    rows = spark.read.parquet(f"{small_root}/landed_candles.parquet").where("symbol < 'M'")
+    stream.apply_batch(rows, 0)
+    expected = stream.current_candles().toPandas()
+    stream.apply_batch(rows, 0)
+    assert len(expected) > 0
+    assert_same_rows(stream.current_candles(), expected)
+
+
 def _made_up_vendor(request, attempt):
     # Responses invented for the test: A is rate limited once, B always
     # fails, C gets no answer once.
