@@ -138,3 +138,13 @@ def closest_peers(spark: SparkSession, root: str, k: int = 10, min_days: int = 6
     latest = candles.agg(F.max("timestamp")).scalar()
     recent = prices.daily_returns(candles).where(F.col("timestamp") > minus_span(latest))
     return peers.closest_peers(recent, k, min_days)
+
+
+def split_adjusted_candles(spark: SparkSession, root: str, factor: float = prices.BREAK_FACTOR) -> DataFrame:
+    """Stored candles without the jumps that share splits leave: older ones restated in today's shares."""
+    return prices.split_adjusted(LoadContext(spark, root).current_candles(), factor)
+
+
+def suspect_extremes(spark: SparkSession, root: str, factor: float = prices.SUSPECT_FACTOR) -> DataFrame:
+    """Stored highs and lows that look like bad prints or absent prices, with how many 52-week rows rest on each."""
+    return prices.suspect_extremes(LoadContext(spark, root).current_candles(), factor)

@@ -9,6 +9,7 @@ from .expected_sql import (
     NEW_52WK_HIGHS,
     PROFILE_CHANGE_HISTORY,
     REQUEST_RANGES,
+    ROLLING_52WK,
 )
 
 # Each candle with the latest earlier close above 0, and the returns that are no breaks.
@@ -103,3 +104,47 @@ SELECT 'symbols' AS stage, max(modified) AS last_modified FROM ({CURRENT_SYMBOLS
 UNION ALL SELECT 'profiles', max(modified) FROM ({CURRENT_PROFILES})
 UNION ALL SELECT 'candles', m FROM candles
 UNION ALL SELECT 'candles_52wk', m FROM candles"""
+
+SPLIT_ADJUSTED_CANDLES = f"""
+WITH candles AS (SELECT * FROM ({CURRENT_CANDLES})),
+priced AS (
+  SELECT *, CAST(CASE WHEN open > 0 THEN open WHEN close > 0 THEN close END AS DOUBLE) AS first_price,
+         CAST(CASE WHEN close > 0 THEN close WHEN open > 0 THEN open END AS DOUBLE) AS last_price
+  FROM candles
+),
+jumps AS (
+  SELECT a.symbol, a."timestamp", a.first_price < b.last_price AS fell,
+         greatest(a.first_price, b.last_price) / least(a.first_price, b.last_price) AS q
+  FROM priced a ASOF JOIN (SELECT * FROM priced WHERE last_price IS NOT NULL) b
+    ON a.symbol = b.symbol AND a."timestamp" > b."timestamp"
+  WHERE a.first_price IS NOT NULL
+),
+splits AS (
+  SELECT symbol, "timestamp", CASE WHEN fell THEN ratio ELSE 1 / ratio END AS ratio FROM (
+    SELECT *, CASE WHEN q - 1.5 < 2 - q THEN 1.5 ELSE greatest(round(q), 2) END AS ratio FROM jumps WHERE q >= 1.5)
+),
+factors AS (
+  SELECT c.symbol, c."timestamp", coalesce(product(s.ratio), 1) AS factor
+  FROM candles c LEFT JOIN splits s ON s.symbol = c.symbol AND s."timestamp" > c."timestamp" GROUP BY ALL
+)
+SELECT symbol, "timestamp", CAST(open / factor AS FLOAT) AS open, CAST(high / factor AS FLOAT) AS high,
+       CAST(low / factor AS FLOAT) AS low, CAST(close / factor AS FLOAT) AS close,
+       CAST(volume * factor AS FLOAT) AS volume, factor AS split_factor
+FROM candles JOIN factors USING (symbol, "timestamp")"""
+
+SUSPECT_EXTREMES = f"""
+WITH bodies AS (
+  SELECT *, greatest(CASE WHEN open > 0 THEN CAST(open AS DOUBLE) END, CASE WHEN close > 0 THEN CAST(close AS DOUBLE) END) AS top,
+         least(CASE WHEN open > 0 THEN CAST(open AS DOUBLE) END, CASE WHEN close > 0 THEN CAST(close AS DOUBLE) END) AS bottom
+  FROM ({CURRENT_CANDLES})
+),
+suspects AS (
+  SELECT symbol, "timestamp", 'high' AS side, high AS value FROM bodies WHERE CAST(high AS DOUBLE) >= CAST(1.2 AS DOUBLE) * top
+  UNION ALL
+  SELECT symbol, "timestamp", 'low', low FROM bodies WHERE low <= 0 OR CAST(1.2 AS DOUBLE) * CAST(low AS DOUBLE) <= bottom
+)
+SELECT s.symbol, s."timestamp", s.side, s.value, count(r.symbol) AS wk52_rows
+FROM suspects s LEFT JOIN ({ROLLING_52WK}) r
+  ON r.symbol = s.symbol AND r."timestamp" BETWEEN s."timestamp" AND s."timestamp" + INTERVAL 31449600 SECOND
+ AND CASE WHEN s.side = 'high' THEN r.high_52wk ELSE r.low_52wk END = s.value
+GROUP BY ALL"""

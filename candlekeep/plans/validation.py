@@ -6,26 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import payloads
-from .context import LoadContext
+from ..sources.landing import LandingStore
+from ..sources.tables import Landing
 
 STAGES = ("symbols", "candles", "profiles", "candles_52wk")
 
 
-def validation_failures(ctx: LoadContext, run_id: int) -> DataFrame:
+def validation_failures(landing: Landing | LandingStore, run_id: int) -> DataFrame:
     """One row per rule run ``run_id`` breaks (rule), empty when it passes."""
-    land = ctx.landing
 
-    def own(df: DataFrame) -> DataFrame:
-        return df.where(F.col("job_run_id") == F.lit(run_id))
+    def own(table: str) -> DataFrame:
+        return landing.table(table).where(F.col("job_run_id") == F.lit(run_id))
 
     undecodable = payloads.undecodable_payloads(
-        own(land.landed_symbols), own(land.landed_candles), own(land.landed_profiles)
+        own("landed_symbols"), own("landed_candles"), own("landed_profiles")
     ).select(F.lit("undecodable_body").alias("rule"))
-    duplicates = payloads.duplicate_listing_symbols(own(land.landed_symbols)).select(
+    duplicates = payloads.duplicate_listing_symbols(own("landed_symbols")).select(
         F.lit("duplicate_listing_symbol").alias("rule")
     )
     invalid = (
-        payloads.checked_candle_payloads(own(land.landed_candles))
+        payloads.checked_candle_payloads(own("landed_candles"))
         .where(~F.col("valid"))
         .select(F.lit("invalid_candle_arrays").alias("rule"))
     )

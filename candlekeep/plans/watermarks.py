@@ -54,6 +54,22 @@ def request_end(ctx: LoadContext, now, zone: str, end) -> Column:
     return local_midnight_before(_instant(_last_ledger_time(ctx) if now is None else now), zone)
 
 
+def resume_ranges(marks: DataFrame, first: Column, last: Column) -> DataFrame:
+    """symbol, resolution, from_ts and to_ts of a candle request per row of ``marks``; a reversed range is swapped."""
+    ranged = marks.select("symbol", first.alias("_from"), last.alias("_to"))
+    return ranged.select(
+        "symbol",
+        F.lit(DEFAULT_RESOLUTION).alias("resolution"),
+        F.least("_from", "_to").alias("from_ts"),
+        F.greatest("_from", "_to").alias("to_ts"),
+    )
+
+
+def after_watermark() -> Column:
+    """One second after the column watermark, or after the zero instant."""
+    return F.coalesce("watermark", F.timestamp_micros(F.lit(ZERO_MICROS))) + F.expr("INTERVAL 1 SECOND")
+
+
 def request_ranges(
     spark: SparkSession,
     root: str,
@@ -71,16 +87,8 @@ def request_ranges(
     """
     ctx = LoadContext(spark, root)
     marks = watermarks(ctx)
-    frm = _instant(start) if start is not None else F.col("watermark") + F.expr("INTERVAL 1 SECOND")
-    to = request_end(ctx, now, zone, end)
-    ranged = marks.select("symbol", frm.alias("_from"), to.alias("_to"))
-    swap = F.col("_from") > F.col("_to")
-    return ranged.select(
-        "symbol",
-        F.lit(DEFAULT_RESOLUTION).alias("resolution"),
-        F.when(swap, F.col("_to")).otherwise(F.col("_from")).alias("from_ts"),
-        F.when(swap, F.col("_from")).otherwise(F.col("_to")).alias("to_ts"),
-    )
+    first = _instant(start) if start is not None else after_watermark()
+    return resume_ranges(marks, first, request_end(ctx, now, zone, end))
 
 
 def stale_watermarks(spark: SparkSession, root: str, as_of=None, max_days: int = 7) -> DataFrame:

@@ -20,6 +20,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="candlekeep-checkpoints-")
         spark.sparkContext.setCheckpointDir(current)
     return current.rstrip("/")

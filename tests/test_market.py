@@ -20,6 +20,8 @@ CASES = [
     (market.market_breadth, sql.MARKET_BREADTH),
     (market.closest_peers, sql.CLOSEST_PEERS),
     (staged.stage_freshness, sql.STAGE_FRESHNESS),
+    (market.split_adjusted_candles, sql.SPLIT_ADJUSTED_CANDLES),
+    (market.suspect_extremes, sql.SUSPECT_EXTREMES),
 ]
 
 
@@ -43,6 +45,16 @@ def test_returns_skip_absent_prices_and_breaks(spark):
     assert [round(r.change, 6) for r in out.orderBy("timestamp").collect()] == [0.1, 0.0]
 
 
+def test_split_ratios(spark):
+    day = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    closes = [60.0, None, 34.0, 0.0, 22.0, 5.0, 50.0]  # near 2:1, 3:2 and 4:1, then a reverse 1:10
+    rows = [("A", day + dt.timedelta(days=i), c, c, c, c, 10.0) for i, c in enumerate(closes)]
+    candles = spark.createDataFrame(rows, "symbol string, timestamp timestamp, open float, high float, low float, close float, volume float")
+    out = prices.split_adjusted(candles).orderBy("timestamp").collect()
+    assert [round(r.split_factor, 9) for r in out] == [1.2, 1.2, 0.6, 0.6, 0.4, 0.1, 1.0]
+    assert (out[0].close, out[1].close, out[-1].close, out[0].volume) == (50.0, None, 50.0, 12.0)
+
+
 def test_peers_do_not_depend_on_blocks(spark):
     rng = np.random.default_rng(5)
     start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
