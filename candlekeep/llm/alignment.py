@@ -45,6 +45,8 @@ MODEL_A, MODEL_B = "byte_bpe_50k.json", "piece_bpe_32k.model"
 GIANT = 65_536
 RANGE = 32_768
 FAN = 8
+#: Characters of text that a task aligns at once; groups and links take several times as much memory.
+ALIGNED = 1_500_000
 #: Units that are encoded at once.
 JOINED = 400
 #: Links that a task looks up at once.
@@ -373,7 +375,7 @@ def align(docs: DataFrame, aligner: Aligner, giant: int = GIANT, reach: int = RA
         found = aligner.texts(part.column("text"))
         return pa.record_batch([part.column("doc_id"), pa.array(found.a), pa.array(found.b), found.groups, found.links], ["doc_id", "n_a", "n_b", "groups", "links"])
 
-    short = map_texts(docs.where(F.length("text") <= giant), work, f"doc_id {kind}, n_a long, n_b long, groups string, links array<long>")
+    short = map_texts(docs.where(F.length("text") <= giant), work, f"doc_id {kind}, n_a long, n_b long, groups string, links array<long>", ALIGNED)
     # Written first, so that a row keeps its number when a task is repeated.
     long = materialize(docs.where(F.length("text") > giant).withColumn("row", F.monotonically_increasing_id()))
     if long.isEmpty():

@@ -54,13 +54,13 @@ def small_table(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def slices(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Consecutive parts of a batch that hold about ``BATCH_CHARS`` of text each, so
+def slices(batch: pa.RecordBatch, text: str = "text", chars: int = BATCH_CHARS) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of a batch that hold about ``chars`` of text each, so
     that what a task works on at once is bounded by that or by one document."""
     lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_pylist()
     start = held = 0
     for i, n in enumerate(lengths):
-        if i > start and held + n > BATCH_CHARS:
+        if i > start and held + n > chars:
             yield batch.slice(start, i - start)
             start, held = i, 0
         held += n
@@ -69,14 +69,14 @@ def slices(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch
 
 
 def map_texts(
-    docs: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+    docs: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, chars: int = BATCH_CHARS
 ) -> DataFrame:
     """Apply ``work`` to bounded slices of every partition, without a shuffle.
     Slices in which ``work`` finds nothing may yield an empty batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, chars=chars):
                 yield work(part)
 
     return docs.mapInArrow(run, schema)
