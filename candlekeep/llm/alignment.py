@@ -32,6 +32,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -146,37 +147,55 @@ def _lists(stops: np.ndarray | list[int], values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(0, stops), pa.int32()), values)
 
 
+# A Python worker runs many tasks; it builds these once.
+@lru_cache(maxsize=1)
+def _models(model_a: bytes, model_b: bytes) -> tuple:
+    """The libraries' tokenizers A and B, each followed by the bytes of its tokens."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    import sentencepiece
+    import tokenizers
+
+    a = tokenizers.Tokenizer.from_str(model_a.decode())
+    a.encode_special_tokens = True
+    alphabet = _byte_alphabet()
+    bytes_a = {i: bytes(map(alphabet.get, t)) if all(c in alphabet for c in t) else t.encode() for t, i in a.get_vocab().items()}
+    b = sentencepiece.SentencePieceProcessor(model_proto=model_b)
+    pieces = map(b.id_to_piece, range(b.get_piece_size()))
+    bytes_b = [bytes([int(p[3:5], 16)]) if b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+    return a, bytes_a, b, bytes_b
+
+
+@lru_cache(maxsize=1)
+def _tables(model_a: bytes, model_b: bytes) -> tuple:
+    """For ``joined``: A as ranks, sizes of tokens, ids as text with what follows them in a group, and B's tokens. A's vocabulary
+    numbers its tokens in the order in which they are merged, so ids serve as ranks; None if they don't."""
+    import tiktoken
+
+    _, bytes_a, _, bytes_b = _models(model_a, model_b)
+    model = json.loads(model_a)
+    special = {t["id"] for t in model["added_tokens"]}
+    ranks = {t: i for i, t in bytes_a.items() if i not in special}
+    merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["model"]["merges"]]
+    order = [model["model"]["vocab"][m] for m in merged]
+    split = model["pre_tokenizer"]
+    fits = order == sorted(order) and split["type"] == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"] and model["normalizer"] is None
+    fast = tiktoken.Encoding("a", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={}) if fits else None
+    size_a = np.zeros(max(bytes_a) + 1, np.int64)
+    size_a[list(bytes_a)] = [*map(len, bytes_a.values())]
+    texts = pa.array([f"{i}{end}" for n, ends in ((len(size_a), ",|"), (len(bytes_b), ",;")) for end in ends for i in range(n)])
+    return fast, size_a, np.array([*map(len, bytes_b)]), texts, pa.array(bytes_b, pa.binary())
+
+
 @dataclass
 class Aligner:
     """Tokenizer A (a byte-level model of the tokenizers library, as JSON) and B (a SentencePiece model)."""
 
     model_a: bytes
     model_b: bytes
-    _ready: tuple | None = field(default=None, repr=False)
-    _fast: tuple | None = field(default=None, repr=False)
-
-    def __getstate__(self) -> dict:
-        return {"model_a": self.model_a, "model_b": self.model_b, "_ready": None, "_fast": None}
-
-    def _parts(self) -> tuple:
-        if self._ready is None:
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            import sentencepiece
-            import tokenizers
-
-            a = tokenizers.Tokenizer.from_str(self.model_a.decode())
-            a.encode_special_tokens = True
-            alphabet = _byte_alphabet()
-            bytes_a = {i: bytes(map(alphabet.get, t)) if all(c in alphabet for c in t) else t.encode() for t, i in a.get_vocab().items()}
-            b = sentencepiece.SentencePieceProcessor(model_proto=self.model_b)
-            pieces = map(b.id_to_piece, range(b.get_piece_size()))
-            bytes_b = [bytes([int(p[3:5], 16)]) if b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-            self._ready = a, bytes_a, b, bytes_b
-        return self._ready
 
     def tokens(self, units: list[str]) -> Iterator[tuple[list[int], list[int], list[int], list[int]] | None]:
         """Per unit, with a space put first: A's ids and the bytes where they end, B's ids and ends; None if bytes get lost."""
-        a, bytes_a, b, bytes_b = self._parts()
+        a, bytes_a, b, bytes_b = _models(self.model_a, self.model_b)
         by_a = a.encode_batch([" " + u for u in units], add_special_tokens=False)
         for unit, x, y in zip(units, by_a, b.encode(units, num_threads=1), strict=True):
             x, text = x.ids, b" " + unit.encode()
@@ -186,31 +205,10 @@ class Aligner:
             else:
                 yield x, np.cumsum([*map(len, parts_a)]).tolist(), y, np.cumsum([*map(len, parts_b)]).tolist()
 
-    def _tables(self) -> tuple:
-        """For ``joined``: A as ranks, sizes of tokens, ids as text with what follows them in a group, and B's tokens. A's vocabulary
-        numbers its tokens in the order in which they are merged, so ids serve as ranks; None if they don't."""
-        if self._fast is None:
-            import tiktoken
-
-            _, bytes_a, _, bytes_b = self._parts()
-            model = json.loads(self.model_a)
-            special = {t["id"] for t in model["added_tokens"]}
-            ranks = {t: i for i, t in bytes_a.items() if i not in special}
-            merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["model"]["merges"]]
-            order = [model["model"]["vocab"][m] for m in merged]
-            split = model["pre_tokenizer"]
-            fits = order == sorted(order) and split["type"] == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"] and model["normalizer"] is None
-            fast = tiktoken.Encoding("a", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={}) if fits else None
-            size_a = np.zeros(max(bytes_a) + 1, np.int64)
-            size_a[list(bytes_a)] = [*map(len, bytes_a.values())]
-            texts = pa.array([f"{i}{end}" for n, ends in ((len(size_a), ",|"), (len(bytes_b), ",;")) for end in ends for i in range(n)])
-            self._fast = fast, size_a, np.array([*map(len, bytes_b)]), texts, pa.array(bytes_b, pa.binary())
-        return self._fast
-
     def joined(self, units: pa.Array) -> Units:
         """Of units of Latin characters, which are encoded as one text."""
-        fast, size_a, size_b, texts, plain = self._tables()
-        model = self._parts()[2]
+        fast, size_a, size_b, texts, plain = _tables(self.model_a, self.model_b)
+        model = _models(self.model_a, self.model_b)[2]
         text = " ".join(units.to_pylist())
         a, b = np.array(fast.encode_ordinary(" " + text)), model.encode(text, return_type="numpy")
         given_back = pc.binary_join(_lists([len(b)], plain.take(pa.array(b))), b"")[0].as_py()
@@ -256,7 +254,7 @@ class Aligner:
             none = np.zeros(len(texts), np.int64)
             return Units(none, none, pa.array([""] * len(texts)), pa.array([[]] * len(texts), pa.list_(pa.int64())))
         units = each.dictionary
-        latin = pc.match_substring_regex(units, _LATIN).to_numpy(zero_copy_only=False) & (self._tables()[0] is not None)
+        latin = pc.match_substring_regex(units, _LATIN).to_numpy(zero_copy_only=False) & (_tables(self.model_a, self.model_b)[0] is not None)
         order = np.argsort(~latin, kind="stable")
         units, many = units.take(pa.array(order)), int(latin.sum())
         parts = [self.joined(units[i : min(i + JOINED, many)]) for i in range(0, many, JOINED)]
