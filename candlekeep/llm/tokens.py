@@ -4,15 +4,12 @@ Most texts are encoded word by word: no piece of the model reaches over such a b
 each distinct word of a batch is encoded once. The ids equal those of the sentencepiece
 library for the whole text.
 
-A giant text is split into chunks that overlap, which are encoded by different tasks. States at
-a cut are the pieces that lie near it. A chunk's transfer matrix is 0 where its own encoding
-passes through a state at its left cut and one at its right cut, and minus infinity elsewhere;
-the best path through the max-plus product of neighbours goes through states that both
-have. That is exact: the encoding of a text by merges is the one sequence in which every
-two neighbouring pieces are the encoding of their joined text, and both sides of a common
-piece have that property. A matrix has rank one, so its two border vectors are enough, and they
-combine in any order. Each chunk is then traced back by itself from its two states. If two
-chunks have no state in common (a long run of one character may do so), the text is encoded whole.
+A giant text is split into chunks that overlap, which are encoded by different tasks. Pieces near a cut that
+both neighbours have, at the same place, are where their ids can be joined. That is exact: the encoding of a
+text by merges is the one sequence in which every two neighbouring pieces are the encoding of their joined
+text, and both sides of a common piece have that property. One task per giant text joins its chunks in
+order. If two chunks have no piece in common (a long run of one character may do so), it encodes
+the text whole.
 
 A null or empty text has no ids. Decoding gives the text back except where it holds
 U+2581, which the model uses for a space. Repeated rows get the same result each.
@@ -118,7 +115,7 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
 
 def border_states(tokenizer: Tokenizer, ids: np.ndarray, cut: int, near: int) -> dict[tuple[int, int], int]:
     """Pieces within ``near`` bytes of byte ``cut`` of an encoded chunk: (end relative to the cut, id) and
-    their place in ``ids``. These are the finite entries of one border of its transfer matrix."""
+    their place in ``ids``."""
     ends = tokenizer.ends(ids) - cut
     first, last = np.searchsorted(ends, [-near, near])
     return {(int(ends[i]), int(ids[i])): int(i) for i in range(first, min(last + 1, len(ids)))}
