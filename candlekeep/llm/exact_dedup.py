@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from candlekeep.llm.fuse_filter import build_filter, may_contain
 from candlekeep.llm.texts import SPACE, materialize, read_documents, text_or_empty
 
-#: Digests per filter; the number of buckets grows with the snapshot.
+#: Digests per bucket; the number of buckets grows with the snapshot and with the batch.
 BUCKET_KEYS = 200_000
 #: Bits of a hash that choose its word in the table of repeated digests: at most 2 ** WORD_BITS rows of 64 bits.
 WORD_BITS = 20
@@ -71,9 +71,14 @@ def screen(incoming: DataFrame, filters: DataFrame, buckets: int) -> DataFrame:
     return keyed.groupBy("bucket").cogroup(filters.groupBy("bucket")).applyInArrow(check, incoming.schema)
 
 
-def repeated_digests(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
+def bucket_count(snapshot: DataFrame, batch: DataFrame, keys: int = BUCKET_KEYS) -> int:
+    """Buckets in which neither side has many more than ``keys`` digests, however small the other is."""
+    return max(1, -(-max(snapshot.count(), batch.count()) // keys))
+
+
+def repeated_digests(snapshot: DataFrame, batch: DataFrame, keys: int = BUCKET_KEYS) -> DataFrame:
     """Digests that occur more than once in a snapshot and a new batch, both (digest, keep_id, copies)."""
-    buckets = max(1, -(-snapshot.count() // BUCKET_KEYS))
+    buckets = bucket_count(snapshot, batch, keys)
     positives = screen(batch, snapshot_filters(snapshot, buckets), buckets)
     across = snapshot.join(positives, "digest", "left_semi")
     return across.select("digest").union(snapshot.union(batch).where("copies > 1").select("digest")).distinct()

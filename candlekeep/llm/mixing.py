@@ -2,14 +2,17 @@
 
 Every source gets a share of all words by weight, but at most ``max_repeats``
 times what it holds; what it cannot take is shared among the others by weight.
-A source whose target is 2.3 times its size takes each document twice for
-certain; the other 0.3 is a sample of fixed size (in words): documents are
-ranked by their random odds divided by their inclusion odds and taken from the
-smallest rank until the words that are missing are reached.
+Within a source, longer documents are wanted more often than fragments: each
+length class (a doubling of the number of words) is expected ``2 ** LONGER``
+times as often as the class below, up to ``max_repeats``. Of a document that is
+expected 2.3 times, two copies are certain; the other 0.3 is its inclusion
+probability in a sample of fixed size (in words): documents are ranked by their
+random odds divided by their inclusion odds and taken from the smallest rank
+until the words that are missing are reached.
 
 Ranks are never sorted as a whole: their words are summed in ``BINS`` bins per
 source, and only the bin in which the sample ends is ordered. The result of
-planning is one row per source with its cut; applying it is a map over the
+planning is one row per source and length class with the source's cut; applying it is a map over the
 documents, so texts are not shuffled and a source may hold any part of all rows.
 
 A null text counts as empty, a null source is a source of its own and comes
@@ -27,6 +30,8 @@ from candlekeep.llm.texts import WORD, materialize, read_documents, small_table,
 
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
+#: How much more often a document is wanted that has twice as many words, as a power of two.
+LONGER = 0.25
 BINS = 4096
 
 
@@ -65,6 +70,33 @@ def source_targets(
     )
 
 
+def length_class(size: str = "size") -> Column:
+    """0 for up to one word, and one more for each doubling."""
+    return F.length(F.bin(F.col(size))) - 1
+
+
+def expected_copies(classes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """``classes`` (source, class, size: all words of the class) with the source's size and target, and how
+    often each document of the class is expected in the mix.
+
+    As with sources, the common level is found from the classes ordered by the level at which each is full."""
+    targets = source_targets(classes, weights, max_repeats)
+    source = W.partitionBy("source")
+    falling = source.orderBy(F.col("class").desc())
+    above = F.coalesce(F.sum("size").over(falling.rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
+    rest = F.sum(F.col("wanted") * F.col("size")).over(falling.rowsBetween(0, W.unboundedFollowing))
+    full = (
+        classes.join(targets, _same_source(classes, targets))
+        .drop(targets["source"])
+        .withColumn("wanted", F.pow(F.lit(2.0), LONGER * F.col("class")))
+        .withColumn("full", F.col("wanted") * (F.col("target") - max_repeats * above) >= max_repeats * rest)
+    )
+    given = F.sum(F.when(F.col("full"), max_repeats * F.col("size")).otherwise(0)).over(source)
+    sharing = F.sum(F.when(F.col("full"), 0.0).otherwise(F.col("wanted") * F.col("size"))).over(source)
+    level = F.coalesce((F.col("target") - given) / F.nullif(sharing, F.lit(0.0)), F.lit(0.0))
+    return full.withColumn("expected", F.when(F.col("full"), F.lit(float(max_repeats))).otherwise(F.col("wanted") * level)).drop("wanted", "full")
+
+
 def _rank(inclusion: Column) -> Column:
     """Random odds of a column doc_id over inclusion odds."""
     u = (F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), F.lit("mix")), 11) + 0.5) / float(2**53)
@@ -82,19 +114,21 @@ def _same_source(left: DataFrame, right: DataFrame) -> Column:
 def plan_mix(
     sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS
 ) -> DataFrame:
-    """One row per source of (doc_id, source, size): target, certain copies, inclusion
-    probability of one more, and the last rank and id that the sample takes."""
-    ratio = F.coalesce(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(0.0))
-    whole = F.least(F.floor(ratio + 1e-9), F.lit(max_repeats)).cast("int")
+    """One row per source and length class of (doc_id, source, size): the source's size and target, certain
+    copies, inclusion probability of one more, and the last rank and id that the source's sample takes."""
+    sized = sized.withColumn("class", length_class())
+    classes = materialize(sized.groupBy("source", "class").agg(F.sum("size").alias("size")))
+    whole = F.least(F.floor(F.col("expected") + 1e-9), F.lit(max_repeats)).cast("int")
     shares = small_table(
-        source_targets(sized, weights, max_repeats)
+        expected_copies(classes, weights, max_repeats)
         .withColumn("whole", whole)
-        .withColumn("missing", F.greatest(F.col("target") - F.col("whole") * F.col("source_size"), F.lit(0.0)))
-        .withColumn("inclusion", F.coalesce(F.col("missing") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(0.0)))
+        .withColumn("inclusion", F.greatest(F.col("expected") - F.col("whole"), F.lit(0.0)))
+        .withColumn("missing", F.sum(F.col("inclusion") * F.col("size")).over(W.partitionBy("source")))
+        .drop("size", "expected")
     )
     ranked = (
-        sized.join(shares, _same_source(sized, shares))
-        .drop(shares["source"])
+        sized.join(shares, _same_source(sized, shares) & (sized["class"] == shares["class"]))
+        .drop(shares["source"], shares["class"])
         .where("inclusion > 0 and size > 0")
         .withColumn("rank", _rank(F.col("inclusion")))
         .withColumn("bin", _bin(F.col("rank")))
@@ -120,15 +154,16 @@ def plan_mix(
     )
     return small_table(
         shares.join(cuts, _same_source(shares, cuts), "left").select(
-            shares["source"], "source_size", "target", "whole", "inclusion", "last", "first"
+            shares["source"], "class", "source_size", "target", "whole", "inclusion", "last", "first"
         )
     )
 
 
 def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """``docs`` with a struct column ``mix``: source_size, target and copies of each row."""
-    plan = plan.select(F.col("source").alias("mix_source"), F.struct("source_size", "target", "whole", "inclusion", "last", "first").alias("mix"))
-    joined = docs.join(plan, docs["source"].eqNullSafe(plan["mix_source"]), "left").drop("mix_source")
+    """``docs`` (doc_id, source, size, ...) with a struct column ``mix``: source_size, target and copies of each row."""
+    plan = plan.select(F.col("source").alias("mix_source"), F.col("class").alias("mix_class"), F.struct("source_size", "target", "whole", "inclusion", "last", "first").alias("mix"))
+    same = docs["source"].eqNullSafe(plan["mix_source"]) & (length_class() == plan["mix_class"])
+    joined = docs.join(plan, same, "left").drop("mix_source", "mix_class")
     m = F.col("mix")
     here = F.struct(_rank(m["inclusion"]).alias("rank"), F.col("doc_id"))
     sampled = (m["inclusion"] > 0) & F.when(m["last"].isNotNull(), here <= m["last"]).otherwise(
@@ -143,7 +178,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int =
     """``docs`` with every row repeated as often as the mix takes it."""
     sized = materialize(docs.select("doc_id", "source", word_count().alias("size")))
     # Rows travel as one column, so that no column of theirs can clash with the plan's.
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", "source")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", word_count().alias("size"))
     taken = with_copies(rows, plan_mix(sized, weights, max_repeats)).where("mix.copies > 0")
     return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("mix.copies")))).select("row.*")
 

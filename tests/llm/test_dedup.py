@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from candlekeep.llm import exact_dedup, near_dedup, repeated_text
 from candlekeep.llm.fuse_filter import build_filter, may_contain
@@ -36,6 +37,16 @@ def test_exact_copies(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({same.index(t) for t in same})
 
 
+def test_first_batch_is_screened_in_several_buckets(spark):
+    texts = [prose(i % 90, 8) for i in range(100)]
+    rows = table(spark, texts).select("doc_id", F.sha2("text", 256).alias("digest"))
+    batch = exact_dedup.distinct_digests(rows)
+    for snapshot in (batch.limit(0), exact_dedup.distinct_digests(rows.where("doc_id = 0"))):
+        assert exact_dedup.bucket_count(snapshot, batch, keys=20) == 5
+        found = {r.digest for r in exact_dedup.repeated_digests(snapshot, batch, keys=20).collect()}
+        assert found == {hashlib.sha256(t.encode()).hexdigest() for t in texts[:10]}
+
+
 def _similarity(a: str, b: str) -> float:
     sets = [Counter(tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))) for w in (a.split(), b.split())]
     common = sum((sets[0] & sets[1]).values())

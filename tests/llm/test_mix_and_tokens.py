@@ -28,6 +28,22 @@ def test_mix_reaches_targets(spark):
     assert sorted(mixing.mix(docs).collect(), key=str) == sorted(mixing.mix(docs).collect(), key=str)
 
 
+def test_mix_takes_documents_by_their_inclusion_probability(spark):
+    """Documents of 8 and of 128 words: the longer ones are wanted twice as often."""
+    rows = [(i, s, 128 if i % 17 == 0 else 8) for s, ids in (("a", range(34_000)), ("b", range(40_000, 74_000))) for i in ids]
+    sized = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    plan = mixing.plan_mix(sized)
+    expected = {(r.source, 1 << r["class"]): r.whole + r.inclusion for r in plan.collect()}
+    taken = mixing.with_copies(sized, plan).selectExpr("source", "size", "mix.copies", "mix.target").toPandas()
+    for (source, size), found in taken.groupby(["source", "size"]):
+        assert abs(found.copies.mean() / expected[source, size] - 1) < 0.06
+        assert found.copies.max() - found.copies.min() <= 1
+    for source in "ab":
+        assert abs(expected[source, 128] / expected[source, 8] - 2) < 1e-9
+        found = taken[taken.source == source]
+        assert abs((found.copies * found["size"]).sum() - found.target.iloc[0]) <= 128
+
+
 def test_tokens_equal_the_library(spark):
     tokenizer = tokens.load_tokenizer()
     library = sentencepiece.SentencePieceProcessor(model_proto=tokenizer.model)
