@@ -12,9 +12,9 @@ linked if their weighted Jaccard similarity is ``SIMILARITY`` or more.
    all buckets, and with the smallest id: at most two per band, never all pairs. Of a group
    that stems from one text, that text has the most companions.
 4. Each pair is verified on its whole multisets; connected texts form a class.
-5. Where a bucket still holds several classes, its texts are compared across classes as well. Pairs
-   that can't be similar enough are left out by an exact bound: texts are sorted by how rare their
-   windows are, and what follows the first common window in both must suffice for the similarity.
+5. Where a bucket still holds several classes, its texts are compared across classes as well. No table
+   of pairs is made: a task takes two blocks of texts, gets the weights that they share from matrix
+   products, and passes on only as many links as it takes to connect similar texts.
 
 A null text counts as empty; all empty texts are equal. A text of fewer than five words is one
 window. Classes are named by their smallest id; ties go to the smaller id. Rows that repeat
@@ -43,10 +43,10 @@ COMMON = 0.04
 DAMPING = 0.2
 #: Steps of a window's weight; its number is kept in the lowest bits of the window's hash.
 LEVELS = 16
-#: Bits of a window's hash that choose its cell when windows are ordered by how rare they are.
-ORDER_BITS = 20
-#: Room for rounding in sums of weights.
-SLACK = 1e-6
+#: Texts of a block, and bytes of their windows; a longer text is a block of its own size.
+BLOCK_TEXTS, BLOCK_BYTES = 512, 1 << 24
+#: Windows that are columns of a matrix at once.
+COLUMNS = 4096
 _DRAWS = 1 << 12
 _IDENTITY = np.uint64((1 << 40) - 1)
 
@@ -179,57 +179,6 @@ def _weights(hashes: np.ndarray) -> np.ndarray:
     return 1 - DAMPING * (hashes & np.uint64(LEVELS - 1)).astype(float) / (LEVELS - 1)
 
 
-def _rarity(texts: DataFrame, levels: np.ndarray) -> np.ndarray:
-    """How many windows of ``texts`` fall into each of the cells that order them."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(1 << ORDER_BITS, np.int64)
-        for batch in batches:
-            for part in slices(batch):
-                hashes = weighted_windows(part.column("text"), levels)[0]
-                cells += np.bincount((hashes >> np.uint64(64 - ORDER_BITS)).astype(np.int64), minlength=len(cells))
-        used = np.flatnonzero(cells)
-        yield pa.record_batch([pa.array(used), pa.array(cells[used])], ["cell", "n"])
-
-    found = texts.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    cells = np.zeros(1 << ORDER_BITS, np.int32)
-    cells[found["cell"].to_numpy()] = found["n"].to_numpy()
-    return cells
-
-
-def pairs_across_classes(shared: DataFrame, classes: DataFrame, docs: DataFrame, levels: np.ndarray, similarity: float) -> DataFrame:
-    """Pairs (a, b) of different classes that may be similar enough, among the texts of all buckets that hold several classes."""
-    named = shared.join(classes, "id", "left").select("id", "band", "key", "size", F.coalesce("component", "id").alias("class"))
-    # In a bucket of two, both were compared.
-    several = named.where("size > 2").groupBy("band", "key").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most")
-    ids = small_table(named.join(several, ["band", "key"], "left_semi").select(F.col("id").alias("doc_id"), "class").distinct())
-    texts = materialize(docs.join(ids, "doc_id").select("doc_id", "class", "text"))
-    cells = _rarity(texts, levels)
-
-    def rarest(part: pa.RecordBatch) -> pa.RecordBatch:
-        hashes, counts, _ = weighted_windows(part.column("text"), levels)
-        text = np.repeat(np.arange(len(counts)), counts)
-        hashes = hashes[np.lexsort((hashes, cells[(hashes >> np.uint64(64 - ORDER_BITS)).astype(np.int64)], text))]
-        weight = _weights(hashes)
-        total = np.bincount(text, weight, len(counts))
-        before = np.cumsum(weight) - weight
-        rest = total[text] - (before - np.append(0, np.cumsum(total))[text])
-        first = rest >= similarity * total[text] - SLACK
-        rows = pa.array(text[first])
-        return pa.record_batch(
-            [part.column("doc_id").take(rows), part.column("class").take(rows), pa.array(hashes[first].view(np.int64)), pa.array(rest[first]), pa.array(total[text[first]])],
-            ["id", "class", "window", "rest", "total"],
-        )
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    rare = materialize(map_texts(texts, rarest, f"id {kind}, class {kind}, window long, rest double, total double"))
-    share = similarity / (1 + similarity)
-    light = rare.where(F.col("rest") >= 2 * share * F.col("total") - SLACK).alias("x")
-    enough = F.least("x.rest", "y.rest") >= share * (F.col("x.total") + F.col("y.total")) - SLACK
-    near = (F.col("x.window") == F.col("y.window")) & (F.col("x.class") != F.col("y.class")) & (F.col("x.total") <= F.col("y.total") + SLACK) & enough
-    return light.join(rare.alias("y"), near).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-
-
 def weighted_jaccard(a: np.ndarray, b: np.ndarray) -> float:
     """Similarity of two texts from their sorted weighted windows."""
     weigh = lambda h: float(_weights(h).sum())
@@ -237,28 +186,107 @@ def weighted_jaccard(a: np.ndarray, b: np.ndarray) -> float:
     return common / max(weigh(a) + weigh(b) - common, 1e-12)
 
 
-def verified(pairs: DataFrame, docs: DataFrame, levels: np.ndarray, similarity: float = SIMILARITY) -> DataFrame:
-    """The pairs (a, b) whose texts are as similar as asked."""
+def window_sets(docs: DataFrame, ids: DataFrame, levels: np.ndarray) -> DataFrame:
+    """(id, windows) of the texts whose doc_id is in ``ids``: their sorted weighted windows."""
 
     def collect(part: pa.RecordBatch) -> pa.RecordBatch:
         hashes, counts, _ = weighted_windows(part.column("text"), levels)
         each = [np.sort(x).tobytes() for x in np.split(hashes, np.cumsum(counts)[:-1])] if len(counts) else []
         return pa.record_batch([part.column("doc_id"), pa.array(each, pa.binary())], ["id", "windows"])
 
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    needed = docs.join(small_table(ids), "doc_id", "left_semi").select("doc_id", "text")
+    return materialize(map_texts(needed, collect, f"id {kind}, windows binary").dropDuplicates(["id"]))
+
+
+def verified(pairs: DataFrame, docs: DataFrame, levels: np.ndarray, similarity: float = SIMILARITY) -> DataFrame:
+    """The pairs (a, b) whose texts are as similar as asked."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             both = zip(batch.column("left"), batch.column("right"), strict=True)
             same = [weighted_jaccard(*(np.frombuffer(x.as_buffer(), np.uint64) for x in pair)) >= similarity for pair in both]
             yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
-    ids = small_table(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     kind = docs.schema["doc_id"].dataType.simpleString()
-    needed = docs.join(ids, "doc_id", "left_semi").select("doc_id", "text")
-    found = materialize(map_texts(needed, collect, f"id {kind}, windows binary").dropDuplicates(["id"]))
+    found = window_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), levels)
     left, right = (found.select(F.col("id").alias(x), F.col("windows").alias(y)) for x, y in (("a", "left"), ("b", "right")))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
+def similar_texts(sets: list[np.ndarray], similarity: float) -> np.ndarray:
+    """For all pairs of texts, given by their weighted windows, whether they are as similar as asked."""
+    text = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    hashes = np.concatenate(sets)
+    total = np.bincount(text, _weights(hashes), len(sets))
+    known, place, times = np.unique(hashes, return_inverse=True, return_counts=True)
+    # Windows of a single text are in no intersection.
+    column = (np.cumsum(times > 1) - 1)[place]
+    shared = times[place] > 1
+    text, column, weight = text[shared], column[shared], _weights(known[times > 1])
+    order = np.argsort(column, kind="stable")
+    text, column = text[order], column[order]
+    common = np.zeros((len(sets), len(sets)))
+    for start in range(0, len(weight), COLUMNS):
+        width = min(COLUMNS, len(weight) - start)
+        here = slice(*np.searchsorted(column, (start, start + width)))
+        holds = np.zeros((len(sets), width))
+        holds[text[here], column[here] - start] = 1
+        common += (holds * weight[start : start + width]) @ holds.T
+    return common >= similarity * np.maximum(total[:, None] + total - common, 1e-12) - 1e-9
+
+
+def spanning_links(near: np.ndarray) -> list[tuple[int, int]]:
+    """Fewest links that connect what a symmetric matrix connects."""
+    links: list[tuple[int, int]] = []
+    new = np.ones(len(near), bool)
+    for start in range(len(near)):
+        reached = [start] if new[start] else []
+        new[start] = False
+        while reached:
+            at = reached.pop()
+            after = np.flatnonzero(near[at] & new).tolist()
+            new[after] = False
+            links += [(at, x) for x in after]
+            reached += after
+    return links
+
+
+def links_across_classes(shared: DataFrame, classes: DataFrame, docs: DataFrame, levels: np.ndarray, similarity: float) -> DataFrame:
+    """Links (a, b) that connect all similar texts of different classes that share a bucket.
+
+    The class of a bucket's smallest id is often that of most of its texts. Its blocks are compared with
+    those of the other texts only, which are compared with all."""
+    named = shared.join(classes, "id", "left").select("id", "band", "key", "size", F.coalesce("component", "id").alias("class"))
+    # In a bucket of two, both were compared. Buckets of the same texts count once.
+    members = [F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"members{k}") for k in range(2)]
+    several = (
+        named.where("size > 2")
+        .groupBy("band", "key")
+        .agg(F.min("class").alias("least"), F.max("class").alias("most"), F.min_by("class", "id").alias("main"), F.first("size").alias("n"), *members)
+        .where("least != most")
+        .dropDuplicates(["n", "members0", "members1"])
+    )
+    rows = materialize(named.join(small_table(several.select("band", "key", "main")), ["band", "key"]).select("id", "band", "key", (F.col("class") == F.col("main")).alias("main")))
+    found = window_sets(docs, rows.select(F.col("id").alias("doc_id")).distinct(), levels)
+    sized = rows.join(found.select("id", F.octet_length("windows").alias("bytes")), "id")
+    blocks = lambda these: F.ceil(F.greatest(F.count_if(these) / BLOCK_TEXTS, F.sum(F.when(these, F.col("bytes"))) / BLOCK_BYTES, F.lit(1e-9)))
+    dealt = small_table(sized.groupBy("band", "key").agg(blocks(F.col("main")).alias("p"), blocks(~F.col("main")).alias("q")))
+    hashed = F.xxhash64("id")
+    own = F.when(F.col("main"), F.pmod(hashed, "p")).otherwise(F.col("p") + F.pmod(hashed, "q"))
+    others = F.sequence(F.when(F.col("main"), F.col("p")).otherwise(F.lit(0)), F.col("p") + F.col("q") - 1)
+    placed = rows.join(dealt, ["band", "key"]).withColumn("own", own).withColumn("other", F.explode(others)).where("own != other")
+    tasks = placed.select("id", "band", "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in group.column("windows")]
+        links = np.array(spanning_links(similar_texts(sets, similarity)), np.int64).reshape(-1, 2)
+        return pa.table({"a": group.column("id").take(pa.array(links[:, 0])), "b": group.column("id").take(pa.array(links[:, 1]))})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return tasks.join(found, "id").groupBy("band", "key", "low", "high").applyInArrow(compare, f"a {kind}, b {kind}")
+
+
 def near_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """doc_id and class_id of every row of ``docs``; a class is named by its smallest id."""
     docs = docs.select("doc_id", text_or_empty().alias("text"))
@@ -268,8 +296,8 @@ def near_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     kept = signed.join(texts.select(F.col("id").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi").dropDuplicates(["doc_id"])
     shared = shared_buckets(kept.select(F.col("doc_id").alias("id"), "bands"))
     links = materialize(verified(materialize(leader_pairs(shared)), docs, levels, similarity))
-    across = materialize(pairs_across_classes(shared, components(links), docs, levels, similarity))
-    classes = components(links.union(verified(across, docs, levels, similarity)))
+    across = links_across_classes(shared, components(links), docs, levels, similarity)
+    classes = components(links.union(across))
     named = texts.join(classes, "id", "left").select("digest", F.coalesce("component", "id").alias("class_id"), "copies", F.col("component").isNotNull().alias("linked"))
     # Most texts are in no class with another; only the others are looked up.
     grouped = materialize(named.where("copies > 1 or linked").select("digest", "class_id"))

@@ -88,6 +88,37 @@ def test_near_copies_within_a_family(spark):
     assert [i for i in range(0, 120, 2) if found[i] != found[i + 1]] == []
 
 
+def test_links_of_a_large_family_grow_with_its_texts(spark, monkeypatch):
+    """Texts from one template; blocks are small, so that there are many of them. All links are found."""
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 50)
+    made = random.Random(3)
+    texts = []
+    for i in range(400):
+        words = prose(1, 120).split()
+        for k in made.sample(range(120), 3):
+            words[k] = f"new{i}"
+        texts.append(" ".join(words))
+    docs = table(spark, texts)
+    levels = np.zeros(near_dedup.WIDTH, np.uint64)
+    shared = spark.createDataFrame([(i, 0, 1, 400) for i in range(400)], "id long, band int, key long, size long")
+    alone = spark.createDataFrame([], "id long, component long")
+    links = [(r.a, r.b) for r in near_dedup.links_across_classes(shared, alone, docs, levels, 0.8).collect()]
+    assert len(links) < 400 * 8
+    group = list(range(400))
+
+    def top(x: int) -> int:
+        while group[x] != x:
+            x = group[x]
+        return x
+
+    for a, b in links:
+        assert _similarity(texts[a], texts[b]) >= 0.8 - 1e-9
+        group[top(a)] = top(b)
+    sets = [{tuple(w[i : i + 5]) for i in range(116)} for w in map(str.split, texts)]
+    for i, a in enumerate(sets):
+        assert all(top(i) == top(j) for j, b in enumerate(sets[:i]) if len(a & b) >= 0.8 * len(a | b))
+
+
 def _without_repeats(texts: list[str | None]) -> list[tuple[int, int, bytes]]:
     seen, out = set(), []
     for t in texts:
