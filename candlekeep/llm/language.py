@@ -25,9 +25,8 @@ from pyspark.sql import functions as F
 
 from candlekeep.llm.texts import map_texts, read_documents
 
-#: Labelled rows to learn from per language, and characters taken of each.
-ROWS = 400
-EXCERPT = 600
+#: Labelled rows to learn from per language; their whole texts are used.
+ROWS = 150
 BLOCK = 2000
 LEVEL = 3
 #: The smallest sum must be this share below the next for a confident answer.
@@ -94,20 +93,19 @@ def fit_languages(labelled: DataFrame, rows: int = ROWS) -> Languages:
     few = usable.select("doc_id", "lang").where(F.coalesce(F.xxhash64("doc_id") <= limit, F.lit(True)))
     chosen = few.withColumn("nth", nth).where(F.col("nth") <= rows)
     found = (
-        map_texts(usable.select("doc_id", "text", "lang").join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id"), _excerpts, "lang string, excerpt string")
+        map_texts(usable.select("doc_id", "text", "lang").join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id"), _letters, "lang string, letters string")
         .toPandas()
-        .sort_values(["lang", "excerpt"])
+        .sort_values(["lang", "letters"])
     )
     names = sorted(counts, key=lambda x: (-counts[x], x))
-    texts = found.groupby("lang")["excerpt"].agg(" ".join) if len(found) else {}
+    texts = found.groupby("lang")["letters"].agg(" ".join) if len(found) else {}
     names = [n for n in names if n in texts and len(texts[n]) >= 8]
     return Languages(names, [texts[n].encode() for n in names])
 
 
-def _excerpts(part: pa.RecordBatch) -> pa.RecordBatch:
+def _letters(part: pa.RecordBatch) -> pa.RecordBatch:
     letters = [letters_only(t) for t in part.column("text").to_pylist()]
-    middles = [x[(at := max(0, len(x) - EXCERPT) // 2) : at + EXCERPT] for x in letters]
-    return pa.record_batch([part.column("lang"), pa.array(middles, pa.string())], ["lang", "excerpt"])
+    return pa.record_batch([part.column("lang"), pa.array(letters, pa.string())], ["lang", "letters"])
 
 
 def predict_languages(docs: DataFrame, languages: Languages) -> DataFrame:

@@ -1,13 +1,13 @@
 """Licence notices in documents, by conditional compression against templates.
 
-Words such as "license" or "copyright" mark candidate blocks. A template is compressed with
-the block as a raw dictionary; if that makes it smaller, the block shares some of its wording.
-This is then confirmed word by word: at most ``DIFFERENT`` of the template's words may differ, and
-the template with the most equal words wins. The words that identify its licence (name, clause,
-version) must all be there, with nothing between them, so a neighbour isn't taken for it, whether
-or not the neighbour has a template. Lines with SPDX identifiers are read as they are.
-
-A null or empty text has no notices. Ties go to the template that is listed first.
+Words such as "license" or "copyright" mark candidate blocks. Each block is compressed with every
+template as a raw dictionary, and templates are ranked by how much smaller that makes it. The first
+in this order that is confirmed word by word wins: at most ``DIFFERENT`` of the template's words may
+differ. The words that identify its licence (name, clause, version) must all be there, with nothing
+between them, so a neighbour isn't taken for it, whether or not the neighbour has a template. Lines
+with SPDX identifiers are read as they are.
+
+A null or empty text has no notices. Equal reductions go to the template that is listed first.
 """
 
 from __future__ import annotations
@@ -97,6 +97,8 @@ CUE = re.compile(
 WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
 #: Share of a template's words that may differ.
 DIFFERENT = 0.2
+#: Words of a block on either side of its cue; a template is tried on the shortest block that it fits in.
+REACHES = (16, 48, 160)
 
 
 def compared(word: str) -> str:
@@ -131,33 +133,42 @@ class Notice:
     differences: int
 
 
+def _compressor(known: bytes | None = None) -> zstandard.ZstdCompressor:
+    options = {"level": 3, "write_content_size": False, "write_dict_id": False}
+    if known is None:
+        return zstandard.ZstdCompressor(**options)
+    content = zstandard.ZstdCompressionDict(known + b" " * 8, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    content.precompute_compress(level=3)
+    return zstandard.ZstdCompressor(dict_data=content, **options)
+
+
 class Matcher:
-    """The templates with their compressed sizes, made where they are used."""
+    """The templates as dictionaries, made where they are used."""
 
     def __init__(self, templates: tuple[tuple[str, str], ...] = TEMPLATES) -> None:
         self.templates = [template(name, text) for name, text in templates]
         #: Characters of a block before and after its cue: the longest template, with words that differ.
         self.reach = int(max(len(text) for _, text in templates) * (1 + DIFFERENT))
-        self.texts = [" ".join(t.words).encode() for t in self.templates]
-        plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
-        self.sizes = [len(plain.compress(t)) for t in self.texts]
+        self.coders = [_compressor(" ".join(t.words).encode()) for t in self.templates]
+        self.reaches = [next((r for r in REACHES if len(t.words) * (1 + DIFFERENT) < r), REACHES[-1]) for t in self.templates]
+        self.plain = _compressor()
 
-    def shared(self, words: list[str]) -> list[int]:
-        """Templates whose identifying words are all in a block, and that it makes smaller."""
-        there = set(words)
-        known = [i for i, t in enumerate(self.templates) if all(there.issuperset(t.words[a:b]) for a, b in t.marked)]
-        if not known:
-            return []
-        block = zstandard.ZstdCompressionDict((" ".join(words) + " " * 8).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        coder = zstandard.ZstdCompressor(level=3, write_content_size=False, write_dict_id=False, dict_data=block)
-        return [i for i in known if len(coder.compress(self.texts[i])) < self.sizes[i]]
+    def ranked(self, words: list[str], cue: int) -> list[int]:
+        """Templates that make the block around word ``cue`` smaller, by how much they do."""
+        blocks = {r: " ".join(words[max(0, cue - r) : cue + r]).encode() for r in set(self.reaches)}
+        sizes = {r: len(self.plain.compress(block)) for r, block in blocks.items()}
+        saved = [sizes[r] - len(coder.compress(blocks[r])) for r, coder in zip(self.reaches, self.coders, strict=True)]
+        return sorted((i for i, n in enumerate(saved) if n > 0), key=lambda i: -saved[i])
 
     def confirm(self, words: list[str], cue: int) -> tuple[int, int, int, int] | None:
         """Differing words, template, and the first and last word of the notice around word ``cue``, for the template
-        with the most equal words after its differing ones are taken off."""
-        found = []
-        for i in self.shared(words):
+        that makes the block smallest among those whose wording is there."""
+        there = set(words)
+        for i in self.ranked(words, cue):
             wanted, marked = self.templates[i].words, self.templates[i].marked
+            if not all(there.issuperset(wanted[a:b]) for a, b in marked):
+                continue
+            found = []
             most = int(len(wanted) * (1 + DIFFERENT)) + 1
             begin = max(0, cue - most)
             near = words[begin : cue + most]
@@ -172,7 +183,9 @@ class Matcher:
                     if differences <= DIFFERENT * len(wanted) and first <= cue < last:
                         if all(any(m.a <= a and b <= m.a + m.size for m in runs[x : y + 1]) for a, b in marked):
                             found.append((differences - same, differences, i, first, last))
-        return min(found)[1:] if found else None
+            if found:
+                return min(found)[1:]
+        return None
 
     def notices(self, text: str | None) -> list[Notice]:
         """Notices of a text in order; they don't overlap."""

@@ -104,6 +104,26 @@ def test_standard_license_headers():
     assert find("# SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0) OR MIT") == ["GPL-2.0", "MIT"]
 
 
+def test_every_template_is_found_in_a_text():
+    """Each template's wording with one unmarked word replaced, against word-by-word comparison with all templates."""
+    matcher, everything = licenses.Matcher(), licenses.Matcher()
+    everything.ranked = lambda words, cue: sorted(range(len(everything.templates)), key=lambda i: -len(everything.templates[i].words))
+    for k, (name, text) in enumerate(licenses.TEMPLATES):
+        plain = re.sub("[{}]", "", text)
+        if len(plain.split()) > 9:
+            plain = plain.replace(" the ", " that ", 1)
+        text = f"{prose(k, 80)}. {plain}. {prose(k + 1, 80)}"
+        found = [n.license for n in matcher.notices(text)]
+        assert found == [n.license for n in everything.notices(text)] == [name], text
+
+
+def test_largest_reduction_decides():
+    text = "Redistribution and use in source and binary forms, with or without modification, are permitted"
+    matcher = licenses.Matcher((("short", text), ("long", text + " provided that the conditions below are met by everyone")))
+    assert [n.license for n in matcher.notices(text + " provided that the conditions below are met by everyone")] == ["long"]
+    assert [n.license for n in matcher.notices(text + " only on Sundays")] == ["short"]
+
+
 def test_languages(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     model = language.fit_languages(docs.where(~language.held_out()))
