@@ -2,8 +2,9 @@
 
 For each candle at time t the window is the same symbol's candles in
 [t - 364 days, t], both ends included, 364 days being a fixed 31,449,600 s.
-It is written as a range window partitioned by symbol and ordered by epoch
-microseconds, so one shuffle by symbol and one sort serve all four statistics.
+Time is cut into blocks of that length, so a window is the end of one block and the
+beginning of the next. Statistics that run forwards and backwards through each block
+give both parts, and the cost of a row doesn't grow with the candles in its window.
 A symbol's stored history is bounded by the calendar (one bar per trading
 day), so one symbol never outgrows a task.
 """
@@ -19,43 +20,65 @@ from ..schemas import MEASURE_COLUMNS, SPAN_MICROS
 DAY_MICROS = 86_400_000_000
 
 
-def trailing_window(partition: tuple[str, ...] = ("symbol",)) -> Window:
-    return (
-        Window.partitionBy(*partition)
-        .orderBy(micros("timestamp"))
-        .rangeBetween(-SPAN_MICROS, 0)
-    )
-
-
 def earlier_52wk() -> Window:
     """The same symbol's candles in [t - 364 days, t), the candle itself excluded."""
     return Window.partitionBy("symbol").orderBy(micros("timestamp")).rangeBetween(-SPAN_MICROS, -1)
 
 
-def stat_columns(w, high: str = "high", low: str = "low", volume: str = "volume",
-                 counted: Column | None = None) -> list[Column]:
-    """high_52wk, low_52wk, volume_52wk_avg (mean as double, narrowed to
-    float) and timestamp_52wk_count over window ``w``."""
-    count = F.count(F.lit(1)) if counted is None else F.count(counted)
-    return [
-        F.max(high).over(w).alias("high_52wk"),
-        F.min(low).over(w).alias("low_52wk"),
-        F.avg(volume).over(w).cast("float").alias("volume_52wk_avg"),
-        count.over(w).cast("int").alias("timestamp_52wk_count"),
-    ]
+def time_block(ts: str | Column) -> Column:
+    """The number of the 364-day block that an instant lies in."""
+    return F.floor(micros(ts) / F.lit(SPAN_MICROS))
+
+
+def _running_stats(order: Column) -> Column:
+    """High, low, volume and number of a block's candles from its first one in ``order`` to the current one."""
+    so_far = Window.partitionBy("symbol", "_block").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.struct(
+        F.max("high").over(so_far).alias("high"),
+        F.min("low").over(so_far).alias("low"),
+        F.coalesce(F.sum(F.col("volume").cast("double")).over(so_far), F.lit(0.0)).alias("volume"),
+        F.count("volume").over(so_far).alias("volumes"),
+        F.count(F.lit(1)).over(so_far).alias("candles"),
+    )
 
 
 def rolling_52wk(candles: DataFrame) -> DataFrame:
-    """Every candle with its trailing 52-week high, low, mean volume and bar
-    count; NULL measures are skipped and the candle's own columns pass through."""
-    w = trailing_window()
-    return candles.select(
+    """Every candle with its trailing 52-week high, low, mean volume (as double, narrowed to float)
+    and bar count; NULL measures are skipped and the candle's own columns pass through.
+
+    Each candle also enters the next block, at the last moment whose window still holds it, with the
+    statistics from there to the end of its own block. A candle takes the ones that come next after it.
+    """
+    time = micros("timestamp")
+    row = F.struct("timestamp", *MEASURE_COLUMNS, "created", "modified")
+    parts = candles.repartition("symbol").withColumn("_block", time_block("timestamp")).select(
+        "symbol", "_block", row.alias("row"), time.alias("time"),
+        _running_stats(time.asc()).alias("begun"), _running_stats(time.desc()).alias("rest"),
+    )
+    own = F.struct(F.col("_block").alias("block"), F.col("time").alias("at"), F.col("row"), F.col("begun"), F.lit(None).alias("rest"))
+    leaving = F.struct(
+        (F.col("_block") + 1).alias("block"), (F.col("time") + SPAN_MICROS).alias("at"),
+        F.lit(None).alias("row"), F.lit(None).alias("begun"), F.col("rest"),
+    )
+    entries = parts.select("symbol", F.explode(F.array(own, leaving)).alias("e")).select("symbol", "e.*")
+    # From late to early; at equal times the leaving candle comes first, as its window's end is included.
+    backwards = (
+        Window.partitionBy("symbol", "block")
+        .orderBy(F.col("at").desc(), F.col("row").isNotNull())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    both = entries.withColumn("before", F.last("rest", ignorenulls=True).over(backwards)).where("row is not null")
+
+    def total(name: str) -> Column:
+        return F.col(f"begun.{name}") + F.coalesce(f"before.{name}", F.lit(0))
+
+    return both.select(
         "symbol",
-        "timestamp",
-        *MEASURE_COLUMNS,
-        "created",
-        "modified",
-        *stat_columns(w),
+        "row.*",
+        F.greatest("begun.high", "before.high").alias("high_52wk"),
+        F.least("begun.low", "before.low").alias("low_52wk"),
+        F.try_divide(total("volume"), total("volumes")).cast("float").alias("volume_52wk_avg"),
+        total("candles").cast("int").alias("timestamp_52wk_count"),
     )
 
 
@@ -74,10 +97,6 @@ def as_52wk_rows(rolled: DataFrame) -> DataFrame:
     )
 
 
-def _bucket(ts: str | Column) -> Column:
-    return F.floor(micros(ts) / F.lit(SPAN_MICROS))
-
-
 def trailing_band_join(candles: DataFrame) -> DataFrame:
     """Each candle (anchor) paired with every candle of the same symbol in its
     trailing band [t - 364 d, t], itself included.
@@ -90,7 +109,7 @@ def trailing_band_join(candles: DataFrame) -> DataFrame:
     anchors = candles.select(
         "symbol",
         F.col("timestamp").alias("anchor_timestamp"),
-        _bucket("timestamp").alias("bucket"),
+        time_block("timestamp").alias("bucket"),
     )
     lags = candles.select(
         "symbol",
@@ -98,7 +117,7 @@ def trailing_band_join(candles: DataFrame) -> DataFrame:
         F.col("high").alias("lag_high"),
         F.col("low").alias("lag_low"),
         F.col("volume").alias("lag_volume"),
-        F.explode(F.array(_bucket("timestamp"), _bucket("timestamp") + 1)).alias("bucket"),
+        F.explode(F.array(time_block("timestamp"), time_block("timestamp") + 1)).alias("bucket"),
     )
     a_us = micros("anchor_timestamp")
     b_us = micros("lag_timestamp")

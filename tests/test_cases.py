@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from candlekeep.functions.columns import local_midnight_before
@@ -37,6 +39,26 @@ def test_window_edges(spark):
     assert got == [(20, 5, 100, 1), (20, 5, 100, 2), (20, 5, 200, 3), (12, 7, 400, 3)]
 
 
+def test_windows_over_several_blocks(spark):
+    """Random days over five years, some exactly 364 days apart, with absent measures, against a plain loop."""
+    rng = random.Random(3)
+    days = {s: sorted(rng.sample(range(1800), 60)) for s in ("A", "B")}
+    days["A"] = sorted({*days["A"], *[d + 364 for d in days["A"][::3]]})
+    start = _ts("2018-01-01")
+    values = [None, *map(float, range(1, 9))]
+    rows = [(s, start + dt.timedelta(days=d), *rng.choices(values, k=3)) for s in days for d in days[s]]
+    df = spark.createDataFrame(rows, "symbol string, timestamp timestamp, high float, low float, volume float")
+    df = df.selectExpr("*", "cast(1 as float) open", "cast(1 as float) close", "timestamp created", "timestamp modified")
+    got = {(r.symbol, r.created): (r.high_52wk, r.low_52wk, r.volume_52wk_avg, r.timestamp_52wk_count) for r in rolling.rolling_52wk(df).collect()}
+    assert len(got) == len(rows)
+    for symbol, day, *_ in rows:
+        window = [r for r in rows if r[0] == symbol and dt.timedelta(0) <= day - r[1] <= dt.timedelta(days=364)]
+        highs, lows, volumes = ([r[i] for r in window if r[i] is not None] for i in (2, 3, 4))
+        high, low, mean, n = got[symbol, day.replace(tzinfo=None)]
+        assert (high, low, n) == (max(highs, default=None), min(lows, default=None), len(window))
+        assert mean == (pytest.approx(sum(volumes) / len(volumes)) if volumes else None)
+
+
 def test_listing_validity_keeps_spaces_and_case(spark):
     # Made-up listing entries for the test.
     rows = [(1, None, '{"symbol":"A"}'), (1, None, '{"symbol":""}'), (1, None, "{}"),
