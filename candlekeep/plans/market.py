@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import minus_span
-from ..operators import peers, prices, rolling
+from ..operators import momentum, peers, prices, rolling
 from ..schemas import DEFAULT_RESOLUTION, DEFAULT_ZONE
 from ..sources.storage import materialize
 from .audit import latest_listing
@@ -148,3 +148,12 @@ def split_adjusted_candles(spark: SparkSession, root: str, factor: float = price
 def suspect_extremes(spark: SparkSession, root: str, factor: float = prices.SUSPECT_FACTOR) -> DataFrame:
     """Stored highs and lows that look like bad prints or absent prices, with how many 52-week rows rest on each."""
     return prices.suspect_extremes(LoadContext(spark, root).current_candles(), factor)
+
+
+def high_momentum_backtest(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Month by month, the return of holding the ``1 / n`` of symbols nearest their 52-week high, next to that of holding all.
+
+    Prices are restated for splits first, as a split would look like a fall from the high.
+    """
+    candles = prices.split_adjusted(LoadContext(spark, root).current_candles()).select("symbol", "timestamp", "high", "close")
+    return momentum.high_momentum_backtest(materialize(candles), n)

@@ -3,9 +3,12 @@ statements of the staged tables."""
 
 from .expected_sql import (
     CANDLE_GAPS,
+    CANDLE_PAYLOADS,
+    CANDLE_REPLAY,
     CURRENT_CANDLES,
     CURRENT_PROFILES,
     CURRENT_SYMBOLS,
+    LEDGER,
     NEW_52WK_HIGHS,
     PROFILE_CHANGE_HISTORY,
     REQUEST_RANGES,
@@ -148,3 +151,70 @@ FROM suspects s LEFT JOIN ({ROLLING_52WK}) r
   ON r.symbol = s.symbol AND r."timestamp" BETWEEN s."timestamp" AND s."timestamp" + INTERVAL 31449600 SECOND
  AND CASE WHEN s.side = 'high' THEN r.high_52wk ELSE r.low_52wk END = s.value
 GROUP BY ALL"""
+
+
+# After each run, a symbol's latest candle against the candles in force of the year before it.
+HIGH_LOW_ALERTS = f"""
+WITH {LEDGER}, {CANDLE_PAYLOADS}, {CANDLE_REPLAY},
+numbered AS (SELECT job_run_id, row_number() OVER (ORDER BY run_created, job_run_id) AS nth_run FROM ok_runs),
+versions AS (
+  SELECT symbol, "timestamp", job_run_id, nth_run, CASE WHEN high > 0 THEN high END AS high, CASE WHEN low > 0 THEN low END AS low,
+         lead(nth_run) OVER (PARTITION BY symbol, "timestamp" ORDER BY nth_run) AS until
+  FROM cc_hist JOIN numbered USING (job_run_id) WHERE action <> 'unchanged'
+),
+judged AS (
+  SELECT r.symbol, r.nth_run, r.job_run_id, max(v."timestamp") AS latest
+  FROM (SELECT DISTINCT symbol, nth_run, job_run_id FROM versions) r
+  JOIN versions v ON v.symbol = r.symbol AND v.nth_run <= r.nth_run GROUP BY ALL
+),
+years AS (
+  SELECT j.symbol, j.latest, j.nth_run, j.job_run_id,
+         max(v.high) FILTER (v."timestamp" = j.latest) AS high, max(v.high) FILTER (v."timestamp" < j.latest) AS year_high,
+         min(v.low) FILTER (v."timestamp" = j.latest) AS low, min(v.low) FILTER (v."timestamp" < j.latest) AS year_low
+  FROM judged j JOIN versions v
+    ON v.symbol = j.symbol AND v.nth_run <= j.nth_run AND (v.until IS NULL OR v.until > j.nth_run)
+   AND v."timestamp" BETWEEN j.latest - INTERVAL 31449600 SECOND AND j.latest
+  GROUP BY ALL
+),
+broken AS (
+  SELECT *, 'high' AS side, high AS price, year_high AS previous FROM years WHERE high > year_high
+  UNION ALL SELECT *, 'low', low, year_low FROM years WHERE low < year_low
+)
+SELECT symbol, latest AS "timestamp", side, job_run_id, price, previous FROM broken
+QUALIFY row_number() OVER (PARTITION BY symbol, latest, side ORDER BY nth_run) = 1"""
+
+HIGH_MOMENTUM_BACKTEST = f"""
+WITH adjusted AS (
+  SELECT symbol, "timestamp", CASE WHEN high > 0 THEN CAST(high AS DOUBLE) END AS high,
+         CASE WHEN close > 0 THEN CAST(close AS DOUBLE) END AS close
+  FROM ({SPLIT_ADJUSTED_CANDLES})
+),
+months AS (
+  SELECT month_end, lead(month_end) OVER (ORDER BY month_end) AS hold_until
+  FROM (SELECT max("timestamp") AS month_end FROM adjusted GROUP BY date_trunc('month', "timestamp"))
+),
+scored AS (
+  SELECT m.month_end, m.hold_until, a.symbol, a.close, any_value(a.close) / max(y.high) AS score
+  FROM months m JOIN adjusted a ON a."timestamp" = m.month_end AND a.close IS NOT NULL
+  JOIN adjusted y ON y.symbol = a.symbol AND y."timestamp" BETWEEN m.month_end - INTERVAL 31449600 SECOND AND m.month_end
+  WHERE m.hold_until IS NOT NULL
+  GROUP BY m.month_end, m.hold_until, a.symbol, a.close HAVING max(y.high) IS NOT NULL
+),
+gains AS (
+  SELECT s.month_end, s.hold_until, s.symbol, s.score, coalesce(arg_max(l.close, l."timestamp") / any_value(s.close) - 1, 0) AS gain
+  FROM scored s LEFT JOIN adjusted l
+    ON l.symbol = s.symbol AND l."timestamp" > s.month_end AND l."timestamp" <= s.hold_until AND l.close IS NOT NULL
+  GROUP BY s.month_end, s.hold_until, s.symbol, s.score, s.close
+),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY month_end ORDER BY score DESC, symbol) AS place,
+         count(*) OVER (PARTITION BY month_end) AS eligible FROM gains
+),
+returns AS (
+  SELECT month_end, hold_until, eligible, count(*) FILTER (place <= ceil(eligible / 10)) AS held,
+         avg(gain) FILTER (place <= ceil(eligible / 10)) AS held_return, avg(gain) AS market_return
+  FROM placed GROUP BY ALL
+)
+SELECT *, product(1 + held_return) OVER (ORDER BY month_end) AS held_value,
+       product(1 + market_return) OVER (ORDER BY month_end) AS market_value
+FROM returns"""

@@ -11,6 +11,7 @@ import pytest
 from candlekeep.operators import peers, prices
 from candlekeep.plans import market, staged
 from candlekeep.plans import market_sql as sql
+from candlekeep.streaming import candles_stream
 
 from .compare import assert_same_rows, duckdb_result
 
@@ -22,6 +23,8 @@ CASES = [
     (staged.stage_freshness, sql.STAGE_FRESHNESS),
     (market.split_adjusted_candles, sql.SPLIT_ADJUSTED_CANDLES),
     (market.suspect_extremes, sql.SUSPECT_EXTREMES),
+    (market.high_momentum_backtest, sql.HIGH_MOMENTUM_BACKTEST),
+    (candles_stream.high_low_alerts, sql.HIGH_LOW_ALERTS),
 ]
 
 

@@ -11,7 +11,7 @@ from candlekeep.operators.ledger import fold_ledger
 from candlekeep.plans import lineage, staged
 from candlekeep.schemas import JOB_RUNS_SCHEMA
 from candlekeep.sources import fetch as vendor
-from candlekeep.streaming.candles_stream import LANDED_CANDLES_SCHEMA, CandleStream
+from candlekeep.streaming.candles_stream import LANDED_CANDLES_SCHEMA, AlertStream, CandleStream
 
 from .compare import assert_same_rows
 
@@ -84,6 +84,35 @@ def test_late_endings_and_two_payloads(spark, scratch_dir):
     check({("A", 2, 20.0), ("D", 1, 10.0), ("E", 2, 5.0)})
 
 
+def test_alerts_are_raised_once_and_by_the_first_run(spark, scratch_dir):
+    """Made-up runs over two days of one symbol: 2 breaks the high, 3 breaks it further, 4 lowers the day before."""
+    landing = os.path.join(scratch_dir, "landing")
+    day = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    ledger = [(run, 1, day + dt.timedelta(days=run), day + dt.timedelta(days=run, hours=1), None if run == 2 else True) for run in range(1, 6)]
+    spark.createDataFrame(ledger, JOB_RUNS_SCHEMA).write.parquet(f"{landing}/job_runs.parquet")
+
+    def land(run, date, high, low):
+        body = '{"s":"ok","t":[%d],"o":[5],"h":[%d],"l":[%d],"c":[5],"v":[1]}' % (date * 86400, high, low)
+        spark.createDataFrame([(run, "A", day, day, body)], LANDED_CANDLES_SCHEMA).write.mode("append").parquet(f"{landing}/landed_candles.parquet")
+
+    stream = AlertStream(spark, landing, os.path.join(scratch_dir, "state"), compact_after=1)
+
+    def step():
+        stream.run_available()
+        return [sorted((r.side, r.job_run_id, r.price, r.previous) for r in rows.collect()) for rows in (stream.new_alerts(), stream.current_alerts())]
+
+    land(1, 1, 10, 4)
+    land(2, 2, 11, 4)
+    assert step() == [[], []]
+    land(3, 2, 12, 4)
+    assert step() == [[("high", 3, 12.0, 10.0)]] * 2
+    land(4, 1, 9, 5)
+    assert step() == [[("low", 4, 4.0, 5.0)], [("high", 3, 12.0, 10.0), ("low", 4, 4.0, 5.0)]]
+    # Run 2 succeeds late but comes before run 3, so the alert becomes its own and isn't sent again.
+    spark.createDataFrame([(2, 1, ledger[1][2], day + dt.timedelta(days=9), True)], JOB_RUNS_SCHEMA).write.mode("append").parquet(f"{landing}/job_runs.parquet")
+    assert step() == [[], [("high", 2, 11.0, 10.0), ("low", 4, 4.0, 5.0)]]
+
+
 def test_a_repeated_batch_writes_the_same(spark, small_root, scratch_dir):
     stream = CandleStream(spark, small_root, os.path.join(scratch_dir, "state"))
     rows = spark.read.parquet(f"{small_root}/landed_candles.parquet").where("symbol < 'M'")
