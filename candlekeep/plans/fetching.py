@@ -22,11 +22,12 @@ RECORDED_POLICY = vendor.FetchPolicy(
 
 
 def replay_transport(request: dict, attempt: int):
-    """Answer attempt ``attempt`` from the request's recorded attempts."""
+    """Answer attempt ``attempt`` from the request's recorded attempts; a request that the vendor
+    never answered ends with the last of them."""
     recorded = request.get("recorded")
     recorded = [] if recorded is None else list(recorded)
     if attempt > len(recorded):
-        return None, None, "no recorded response"
+        return None
     answer = recorded[attempt - 1]
     return answer["status"], answer["body"], answer["message"]
 

@@ -25,8 +25,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# transport(request, attempt) -> (status or None when no response, body or None, message or None)
-Transport = Callable[[dict, int], tuple]
+# transport(request, attempt) -> (status or None when no response, body or None, message or None),
+# or None when it won't send the request again: its attempts so far are all there are.
+Transport = Callable[[dict, int], tuple | None]
 
 ATTEMPT_SCHEMA = (
     "job_run_id bigint, endpoint string, symbol string, from_ts timestamp, to_ts timestamp, "
@@ -79,9 +80,12 @@ def _attempts(transport: Transport, policy: FetchPolicy):
                     next_slot = time.monotonic() + interval
                     sent = time.time_ns() // 1000
                     try:
-                        status, body, message = transport(request, attempt)
+                        answer = transport(request, attempt)
                     except Exception as exc:  # a transport error is a failed attempt
-                        status, body, message = None, None, str(exc)
+                        answer = None, None, str(exc)
+                    if answer is None:
+                        break
+                    status, body, message = answer
                     loaded = status == 200 and body is not None
                     out.append(
                         {

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from candlekeep.operators.ledger import fold_ledger
-from candlekeep.plans import lineage, staged
+from candlekeep.plans import fetching, lineage, staged
 from candlekeep.schemas import JOB_RUNS_SCHEMA
 from candlekeep.sources import fetch as vendor
 from candlekeep.streaming.candles_stream import LANDED_CANDLES_SCHEMA, AlertStream, CandleStream
@@ -152,3 +152,15 @@ def test_fetch_retries_and_skips(spark):
     assert landed == ["A", "C"]
     assert vendor.failed_attempts(attempts).count() == 5
     attempts.unpersist()
+
+
+def test_a_replayed_request_ends_with_its_last_recorded_attempt(spark):
+    # Made-up answers: A fails once and is then loaded, B only fails.
+    requests = spark.sql("""
+        select 7L job_run_id, 'candles' endpoint, symbol, recorded from values
+            ('A', array(named_struct('status', 429, 'body', null, 'message', 'wait'), named_struct('status', 200, 'body', '{}', 'message', null))),
+            ('B', array(named_struct('status', 500, 'body', cast(null as string), 'message', 'error'))) as t(symbol, recorded)
+    """)
+    policy = vendor.FetchPolicy(rate_per_second=None, initial_backoff_seconds=0.0, max_attempts=5, partitions=1)
+    attempts = vendor.fetch(requests, fetching.replay_transport, policy)
+    assert sorted((r.symbol, r.attempt, r.status) for r in attempts.collect()) == [("A", 1, 429), ("A", 2, 200), ("B", 1, 500)]
