@@ -164,3 +164,19 @@ def test_a_replayed_request_ends_with_its_last_recorded_attempt(spark):
     policy = vendor.FetchPolicy(rate_per_second=None, initial_backoff_seconds=0.0, max_attempts=5, partitions=1)
     attempts = vendor.fetch(requests, fetching.replay_transport, policy)
     assert sorted((r.symbol, r.attempt, r.status) for r in attempts.collect()) == [("A", 1, 429), ("A", 2, 200), ("B", 1, 500)]
+
+
+def test_profiles_are_fetched_though_a_request_only_failed(spark, scratch_dir):
+    # A made-up run: A's profile is landed after one error, B has errors only.
+    day = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    tables = {
+        "job_runs": ([(1, 1, day, day, True)], JOB_RUNS_SCHEMA),
+        "landed_profiles": ([(1, "A", '{"ticker":"A"}')], "job_run_id long, symbol string, data string"),
+        "fetch_errors": (
+            [(1, "profile", s, 1, day, 500, "error") for s in "AB"],
+            "job_run_id long, endpoint string, symbol string, attempt int, sent_at timestamp, status int, message string",
+        ),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch_dir}/{name}.parquet")
+    assert [tuple(r) for r in fetching.fetch_profiles(spark, scratch_dir).collect()] == [(1, "A", '{"ticker":"A"}')]
