@@ -10,9 +10,9 @@ is its anchor; neighbouring strings share it, and equal strings have the same an
 same place. A unit is a run of starts with one anchor.
 
 1. Anchors are counted. Only buckets with two or more suffixes are refined further; their
-   anchors are marked in bit tables of fixed size (a table that fills up lets more units
-   through; the result stays exact).
-2. Units of those anchors are grouped. In a unit that equals an earlier one, all starts repeat.
+   anchors are marked in bit tables that grow with their number (up to a limit, beyond which
+   more units get through; the result stays exact).
+2. Units of those anchors are put in order once. In a unit that equals an earlier one, all starts repeat.
 3. Where an anchor has different units (at the ends of passages and around edits), the first
    occurrence of each is compared start by start.
 
@@ -28,7 +28,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlekeep.llm.texts import materialize, read_documents, text_or_empty
@@ -36,8 +36,8 @@ from candlekeep.llm.texts import materialize, read_documents, text_or_empty
 LENGTH = 100
 #: Bytes that are refined at once, so that the arrays stay in a processor's cache; a longer text is taken whole.
 BLOCK = 250_000
-#: Bits of an anchor that choose its place in a table of 64-bit words.
-WORD_BITS = 20
+#: Bits of an anchor that choose its place in a table of 64-bit words: the fewest and the most.
+WORD_BITS = 16, 24
 _BYTES = np.random.default_rng(5).integers(0, 2**64, 256, np.uint64)
 
 
@@ -109,15 +109,21 @@ def _map_blocks(docs: DataFrame, work: Callable, schema: str) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
+def word_bits(keys: int) -> int:
+    """Bits that number the words of a table for so many keys: at least four bits of the table for each key."""
+    return min(max((keys // 16).bit_length(), WORD_BITS[0]), WORD_BITS[1])
+
+
 def _bit_tables(keys: DataFrame, key: str, **chosen: Column) -> list[np.ndarray]:
     """For each condition, a table of bits in which those of the hashes ``key`` are set for which it holds."""
-    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned({key}, {58 - WORD_BITS}) & 63 as int))")
+    size = word_bits(keys.count())
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned({key}, {58 - size}) & 63 as int))")
     words = (
-        keys.groupBy(F.shiftrightunsigned(key, 64 - WORD_BITS).alias("word"))
+        keys.groupBy(F.shiftrightunsigned(key, 64 - size).cast("int").alias("word"))
         .agg(*(F.bit_or(F.when(x, bit).otherwise(F.lit(0))).alias(name) for name, x in chosen.items()))
         .toArrow()
     )
-    tables = [np.zeros(1 << WORD_BITS, np.uint64) for _ in chosen]
+    tables = [np.zeros(1 << size, np.uint64) for _ in chosen]
     for table, name in zip(tables, chosen, strict=True):
         table[words["word"].to_numpy()] = words[name].to_numpy().view(np.uint64)
     return tables
@@ -137,8 +143,9 @@ def repeated_anchors(docs: DataFrame) -> list[np.ndarray]:
 
 
 def _marked(table: np.ndarray, anchor: np.ndarray) -> np.ndarray:
-    word = table[(anchor >> np.uint64(64 - WORD_BITS)).astype(np.int64)]
-    return (word >> ((anchor >> np.uint64(58 - WORD_BITS)) & np.uint64(63))) & np.uint64(1) == 1
+    size = len(table).bit_length() - 1
+    word = table[(anchor >> np.uint64(64 - size)).astype(np.int64)]
+    return (word >> ((anchor >> np.uint64(58 - size)) & np.uint64(63))) & np.uint64(1) == 1
 
 
 def repeated_units(docs: DataFrame, repeated: np.ndarray, differing: np.ndarray) -> DataFrame:
@@ -183,15 +190,21 @@ def _each_start(firsts: DataFrame, marked: np.ndarray | None = None) -> DataFram
 
 def repeated_starts(docs: DataFrame) -> DataFrame:
     """Runs of starts (doc_id, start, n) whose 100-byte strings also start earlier."""
-    found = materialize(repeated_units(docs, *repeated_anchors(docs)))
     here = F.struct("doc_id", "start")
-    firsts = materialize(
-        found.groupBy("anchor", "unit").agg(F.min(here).alias("first"), F.count(F.lit(1)).alias("times"), F.max("part").alias("part"))
+    alike = Window.partitionBy("anchor", "unit").orderBy("doc_id", "start")
+    placed = repeated_units(docs, *repeated_anchors(docs)).select(
+        "anchor", "doc_id", "start", "n", "part",
+        F.row_number().over(alike).alias("place"),
+        (here > F.first(here).over(alike)).alias("later"),
+    )
+    # Of each unit, the first one's bytes are kept for comparison, and where the later ones start.
+    found = materialize(
+        placed.where("later or (place = 1 and part is not null)")
+        .select("anchor", "doc_id", "start", "n", F.when(~F.col("later"), F.col("part")).alias("part"), "later")
     )
-    again = firsts.where("times > 1").select("anchor", "unit", "first")
-    later = found.select("anchor", "unit", "doc_id", "start", "n").join(again, ["anchor", "unit"]).where(here > F.col("first"))
+    later = found.where("later")
 
-    compared = firsts.where("part is not null").select("anchor", "first.doc_id", "first.start", "part")
+    compared = found.where("not later").select("anchor", "doc_id", "start", "part")
     twice = materialize(_each_start(compared).groupBy("whole").count().where("count > 1").select("whole"))
     each = materialize(_each_start(compared, *_bit_tables(twice, "whole", repeated=F.lit(True))))
     earliest = each.groupBy("anchor", "whole").agg(F.min(here).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")

@@ -148,3 +148,7 @@ def test_empty_tables(spark):
     assert exact_dedup.find_copies(docs).count() == 0
     assert near_dedup.near_classes(docs).count() == 0
     assert repeated_text.remove_repeated(docs).count() == 0
+
+
+def test_marks_of_repeated_anchors_stay_sparse():
+    assert all(64 << repeated_text.word_bits(n) >= 4 * n for n in (0, 1_000, 60_000_000, 250_000_000))
