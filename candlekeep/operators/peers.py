@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from ..functions.columns import micros
 from ..sources.storage import materialize
 
-#: Symbols of a block: two blocks and their matrices take about 0.4 GB in a task.
-BLOCK = 2048
+#: Symbols of a block, and how many of them are compared with another block at once.
+BLOCK, STRIP = 2048, 128
 
 
 def _matrix(rows: pd.DataFrame, days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -34,7 +34,19 @@ def correlations(
     x: np.ndarray, in_x: np.ndarray, y: np.ndarray, in_y: np.ndarray, min_days: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Pearson correlation of every row of ``x`` with every row of ``y`` over the days both have,
-    and the number of those days. NaN where there are too few or one side never varies."""
+    and the number of those days. NaN where there are too few or one side never varies.
+
+    The sums behind them are held for a strip of ``x`` at a time."""
+    found, n = np.empty((len(x), len(y))), np.empty((len(x), len(y)), np.int32)
+    for i in range(0, len(x), STRIP):
+        strip = slice(i, i + STRIP)
+        found[strip], n[strip] = _strip_correlations(x[strip], in_x[strip], y, in_y, min_days)
+    return found, n
+
+
+def _strip_correlations(
+    x: np.ndarray, in_x: np.ndarray, y: np.ndarray, in_y: np.ndarray, min_days: int
+) -> tuple[np.ndarray, np.ndarray]:
     n = in_x @ in_y.T
     size = np.maximum(n, 1)
     sum_x, sum_y = x @ in_y.T, in_x @ y.T
@@ -56,7 +68,10 @@ def correlations(
 
 def _best(symbols: np.ndarray, peers: np.ndarray, found: np.ndarray, n: np.ndarray, k: int) -> pd.DataFrame:
     """The k highest correlations of every row; ``peers`` is sorted, so ties go to the first."""
-    order = np.argsort(np.where(np.isnan(found), np.inf, -found), axis=1, kind="stable")[:, :k]
+    order = np.empty((len(found), min(k, len(peers))), np.int64)
+    for i in range(0, len(found), STRIP):
+        part = found[i : i + STRIP]
+        order[i : i + STRIP] = np.argsort(np.where(np.isnan(part), np.inf, -part), axis=1, kind="stable")[:, :k]
     rows = np.repeat(np.arange(len(symbols)), order.shape[1])
     cols = order.ravel()
     keep = ~np.isnan(found[rows, cols])
@@ -95,7 +110,8 @@ def closest_peers(returns: DataFrame, k: int = 10, min_days: int = 60, block: in
         found, n = correlations(*_matrix(left, days), *_matrix(right, days), min_days)
         if low == high:
             # One half serves both directions, so that a pair has one correlation.
-            found = np.triu(found, 1) + np.triu(found, 1).T
+            for i in range(len(found)):
+                found[i:, i] = found[i, i:]
             np.fill_diagonal(found, np.nan)
             return _best(names, names, found, n, k)
         return pd.concat([_best(names, others, found, n, k), _best(others, names, found.T, n.T, k)])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -86,3 +87,13 @@ def test_peers_do_not_depend_on_blocks(spark):
 def test_no_returns_have_no_peers(spark):
     returns = spark.createDataFrame([], "symbol string, timestamp timestamp, change double")
     assert peers.closest_peers(returns).count() == 0
+
+
+def test_comparing_blocks_takes_little_more_memory_than_the_result():
+    changes = np.random.default_rng(7).normal(size=(1000, 80))
+    there = np.ones_like(changes)
+    tracemalloc.start()
+    found, _ = peers.correlations(changes, there, changes, there, 60)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(found, np.corrcoef(changes)) and peak < 5 * found.nbytes
