@@ -169,3 +169,19 @@ def test_request_range_end_is_local_midnight_before(spark):
     got = [r[0] for r in df.select(local_midnight_before("now", "America/Chicago")).collect()]
     want = [_ts(b) for _, b in cases]
     assert [g.astimezone(UTC) if g.tzinfo else g.replace(tzinfo=UTC) for g in got] == want
+
+
+def test_trailing_windows_sort_once(spark):
+    """A task's memory holds one sorted copy of its candles, not one for each direction."""
+    df = spark.createDataFrame([("A", _ts("2020-01-01"))], "symbol string, timestamp timestamp")
+    df = df.selectExpr("*", *[f"cast(1 as float) {c}" for c in ("open", "high", "low", "close", "volume")], "timestamp created", "timestamp modified")
+    plan = rolling.rolling_52wk(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
+
+
+def test_window_of_a_candle_without_time(spark):
+    rows = [("A", None, 9.0), ("A", _ts("2020-01-01"), 1.0), ("A", _ts("2020-01-02"), 2.0)]
+    df = spark.createDataFrame(rows, "symbol string, timestamp timestamp, high float")
+    df = df.selectExpr("*", *[f"high as {c}" for c in ("open", "low", "close", "volume")], "timestamp created", "timestamp modified")
+    got = {r.high: (r.high_52wk, r.timestamp_52wk_count) for r in rolling.rolling_52wk(df).collect()}
+    assert got == {9: (9, 1), 1: (1, 1), 2: (2, 2)}
