@@ -185,3 +185,12 @@ def test_window_of_a_candle_without_time(spark):
     df = df.selectExpr("*", *[f"high as {c}" for c in ("open", "low", "close", "volume")], "timestamp created", "timestamp modified")
     got = {r.high: (r.high_52wk, r.timestamp_52wk_count) for r in rolling.rolling_52wk(df).collect()}
     assert got == {9: (9, 1), 1: (1, 1), 2: (2, 2)}
+
+
+def test_replay_shuffles_each_value_once(spark):
+    offers = spark.createDataFrame([(1, "A", 1.0), (2, "A", None), (3, "A", None), (4, "A", 2.0)], "job_run_id long, symbol string, close float")
+    runs = offers.selectExpr("job_run_id", "timestamp_seconds(job_run_id) run_created")
+    replayed = history.replay(offers, runs, ["symbol"], ["close"])
+    assert [r.action for r in replayed.orderBy("job_run_id").collect()] == ["inserted", "updated", "unchanged", "updated"]
+    before_sort = replayed._jdf.queryExecution().executedPlan().toString().split("Sort [symbol")[1]
+    assert "struct(close" not in before_sort
