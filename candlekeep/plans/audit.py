@@ -279,9 +279,11 @@ def fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_bar_timestamps(spark: SparkSession, root: str) -> DataFrame:
-    """Timestamps repeated inside one payload, with the surviving close and the range of closes."""
+    """Timestamps repeated inside one payload, with the surviving close and the range of closes.
+
+    A run has one payload per symbol, so only payloads that repeat a timestamp are taken apart."""
     land = LoadContext(spark, root).landing
-    bars = payloads.unnest_candles(land.landed_candles)
+    bars = payloads.unnest_candles(land.landed_candles, repeated_only=True)
     return (
         bars.groupBy("job_run_id", "symbol", "timestamp")
         .agg(

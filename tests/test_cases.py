@@ -194,3 +194,11 @@ def test_replay_shuffles_each_value_once(spark):
     assert [r.action for r in replayed.orderBy("job_run_id").collect()] == ["inserted", "updated", "unchanged", "updated"]
     before_sort = replayed._jdf.queryExecution().executedPlan().toString().split("Sort [symbol")[1]
     assert "struct(close" not in before_sort
+
+
+def test_only_payloads_that_repeat_a_timestamp(spark):
+    # Made-up payloads for the test.
+    body = '{{"s":"ok","t":[{}],"o":[1,2],"h":[1,2],"l":[1,2],"c":[1,2],"v":[1,2]}}'
+    rows = [(1, "A", body.format("60,60")), (1, "B", body.format("60,120"))]
+    df = spark.createDataFrame(rows, "job_run_id long, symbol string, data string").selectExpr("*", "timestamp_seconds(0) from_ts", "timestamp_seconds(0) to_ts")
+    assert [(r.symbol, r.close) for r in payloads.unnest_candles(df, repeated_only=True).orderBy("position").collect()] == [("A", 1), ("A", 2)]
