@@ -202,3 +202,25 @@ def test_only_payloads_that_repeat_a_timestamp(spark):
     rows = [(1, "A", body.format("60,60")), (1, "B", body.format("60,120"))]
     df = spark.createDataFrame(rows, "job_run_id long, symbol string, data string").selectExpr("*", "timestamp_seconds(0) from_ts", "timestamp_seconds(0) to_ts")
     assert [(r.symbol, r.close) for r in payloads.unnest_candles(df, repeated_only=True).orderBy("position").collect()] == [("A", 1), ("A", 2)]
+
+
+def test_bodies_are_shuffled_once_and_two_bodies_of_a_run_offer_nothing(spark):
+    # Made-up payloads: B lands another range, C a second body, D a missing one; A only repeats its row.
+    body, other = '{"s":"ok","t":[60],"o":[1],"h":[2],"l":[1],"c":[2],"v":[5]}', '{"s":"ok","t":[90],"o":[1],"h":[2],"l":[1],"c":[2],"v":[5]}'
+    a, b = _ts("2020-01-01"), _ts("2020-01-02")
+    rows = [(1, "A", a, b, body), (1, "A", a, b, body), (1, "B", a, b, body), (1, "B", b, b, body), (1, "C", a, b, body), (1, "C", a, b, other), (1, "D", a, b, body), (1, "D", a, b, None)]
+    landed = spark.createDataFrame(rows, "job_run_id long, symbol string, from_ts timestamp, to_ts timestamp, data string")
+    bars = payloads.last_write_wins(payloads.unnest_candles(landed))
+    assert bars._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [(r.symbol, r.high) for r in bars.collect()] == [("A", 2.0)]
+
+
+def test_a_stored_replay_holds_values_once(spark):
+    offers = spark.createDataFrame([(1, "A", 1.0), (2, "A", 1.0), (3, "A", 2.0)], "job_run_id long, k string, v float")
+    runs = spark.createDataFrame([(n, _ts(f"2020-01-0{n}")) for n in (1, 2, 3)], "job_run_id long, run_created timestamp")
+    replayed = history.replay(offers, runs, ["k"], ["v"])
+    stored = history.as_stored(replayed, ["k"], ["v"])
+    assert stored.schema["last_change"].dataType.names == ["job_run_id", "run_created"]
+    assert [(r.job_run_id, r.v, r.last_change.job_run_id) for r in stored.orderBy("job_run_id").collect()] == [(1, 1.0, 1), (2, 1.0, 1), (3, 2.0, 3)]
+    state = history.state_with_lineage(stored, ["k"], ["v"])
+    assert state.drop("first_run_id").collect() == history.current_state(replayed, ["k"], ["v"]).collect()
