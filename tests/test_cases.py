@@ -215,6 +215,15 @@ def test_bodies_are_shuffled_once_and_two_bodies_of_a_run_offer_nothing(spark):
     assert [(r.symbol, r.high) for r in bars.collect()] == [("A", 2.0)]
 
 
+def test_statistics_carry_the_run_of_each_candle(spark):
+    columns = "symbol string, timestamp timestamp, open float, high float, low float, close float, volume float, created timestamp, modified timestamp"
+    days = [_ts(f"2020-01-0{n}") for n in (3, 1, 2)]
+    candles = spark.createDataFrame([(s, d, 1.0, 2.0, 1.0, 2.0, 5.0, d, d) for s in "AB" for d in days], columns)
+    runs = spark.createDataFrame([("A", days[0], 7), ("A", days[1], 8)], "symbol string, timestamp timestamp, job_run_id long")
+    got = {(r.symbol, r.timestamp.day): (r.job_run_id, r.timestamp_52wk_count) for r in rolling.rolling_52wk(candles, runs).collect()}
+    assert got == {("A", 1): (8, 1), ("A", 2): (None, 2), ("A", 3): (7, 3), ("B", 1): (None, 1), ("B", 2): (None, 2), ("B", 3): (None, 3)}
+
+
 def test_a_stored_replay_holds_values_once(spark):
     offers = spark.createDataFrame([(1, "A", 1.0), (2, "A", 1.0), (3, "A", 2.0)], "job_run_id long, k string, v float")
     runs = spark.createDataFrame([(n, _ts(f"2020-01-0{n}")) for n in (1, 2, 3)], "job_run_id long, run_created timestamp")
