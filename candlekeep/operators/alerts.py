@@ -11,12 +11,14 @@ passes the bound is compared with the versions in force.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import micros, run_order_key
 from ..schemas import SPAN_MICROS
-from .rolling import earlier_52wk, time_block
+from .rolling import before_window, by_time, time_block
 
 CANDLE = ("symbol", "timestamp")
 
@@ -36,6 +38,15 @@ def _versions(changes: DataFrame) -> DataFrame:
     )
 
 
+def _greatest_before(candles: pa.Table) -> pa.Table:
+    """One symbol's candles with the greatest values of the 52 weeks before each."""
+    candles, time = by_time(candles)
+    for side in ("high", "low"):
+        bound = before_window(np.fmax, candles[side].to_numpy().astype("float64"), time)
+        candles = candles.append_column(f"{side}_bound", pa.array(bound.astype("float32"), from_pandas=True))
+    return candles.drop_columns(["high", "low"])
+
+
 def _bounds(versions: DataFrame) -> DataFrame:
     """Per candle, values that the extremes before it can't have been below while it was the latest one.
 
@@ -49,7 +60,7 @@ def _bounds(versions: DataFrame) -> DataFrame:
     after = Window.partitionBy("symbol").orderBy(F.col("timestamp").desc()).rowsBetween(Window.unboundedPreceding, -1)
     in_time = F.coalesce(F.col("stored") <= F.min("stored").over(after), F.lit(True))
     steady = candles.select(*CANDLE, *[F.when(in_time, F.col(side)).alias(side) for side in ("high", "low")])
-    return steady.select(*CANDLE, *[F.max(side).over(earlier_52wk()).alias(f"{side}_bound") for side in ("high", "low")])
+    return steady.groupBy("symbol").applyInArrow(_greatest_before, "symbol string, timestamp timestamp, high_bound float, low_bound float")
 
 
 def _latest_after_each_run(versions: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -224,6 +225,15 @@ def test_statistics_carry_the_run_of_each_candle(spark):
     assert got == {("A", 1): (8, 1), ("A", 2): (None, 2), ("A", 3): (7, 3), ("B", 1): (None, 1), ("B", 2): (None, 2), ("B", 3): (None, 3)}
 
 
+def test_greatest_value_before_a_candle_leaves_the_candle_out():
+    rng = np.random.default_rng(5)
+    span = rolling.SPAN_MICROS
+    time = np.unique(np.concatenate([rng.integers(-2 * span, 3 * span, 60), [0, span, 2 * span], 9 * span + np.arange(3)]))
+    values = np.where(rng.random(len(time)) < 0.2, np.nan, rng.random(len(time)))
+    expected = [np.fmax.reduce(values[(time >= t - span) & (time < t)], initial=np.nan) for t in time]
+    np.testing.assert_array_equal(rolling.before_window(np.fmax, values, time), expected)
+
+
 def test_a_stored_replay_holds_values_once(spark):
     offers = spark.createDataFrame([(1, "A", 1.0), (2, "A", 1.0), (3, "A", 2.0)], "job_run_id long, k string, v float")
     runs = spark.createDataFrame([(n, _ts(f"2020-01-0{n}")) for n in (1, 2, 3)], "job_run_id long, run_created timestamp")
