@@ -32,13 +32,13 @@ def replay_transport(request: dict, attempt: int):
     return answer["status"], answer["body"], answer["message"]
 
 
-def _recorded(ctx: LoadContext, endpoint: str, loaded: DataFrame) -> DataFrame:
-    """Requests with their recorded attempts: error rows first, then the body.
+def _recorded(ctx: LoadContext, endpoint: str, run_id: int, loaded: DataFrame) -> DataFrame:
+    """Run ``run_id``'s requests with their recorded attempts: error rows first, then the body.
 
-    ``loaded`` holds job_run_id, symbol, from_ts, to_ts, body for requests
-    that succeeded."""
+    ``loaded`` holds job_run_id, symbol, from_ts, to_ts, body for those of its
+    requests that succeeded."""
     errors = (
-        ctx.landing.fetch_errors.where(F.col("endpoint") == endpoint)
+        _one_run(ctx.landing.fetch_errors, run_id).where(F.col("endpoint") == endpoint)
         .distinct()
         .select(
             "job_run_id", "symbol", "attempt",
@@ -88,7 +88,7 @@ def fetch_candles(spark: SparkSession, root: str, run_id: int | None = None) ->
     loaded = _one_run(ctx.landing.landed_candles, run.id).select(
         "job_run_id", "symbol", "from_ts", "to_ts", F.col("data").alias("body")
     ).distinct()
-    requests = _one_run(_recorded(ctx, "candles", loaded), run.id)
+    requests = _recorded(ctx, "candles", run.id, loaded)
     return vendor.landed_candles(vendor.fetch(requests, replay_transport, RECORDED_POLICY))
 
 
@@ -101,7 +101,7 @@ def fetch_profiles(spark: SparkSession, root: str, run_id: int | None = None) ->
         F.lit(None).cast("timestamp").alias("from_ts"), F.lit(None).cast("timestamp").alias("to_ts"),
         F.col("data").alias("body"),
     ).distinct()
-    requests = _one_run(_recorded(ctx, "profile", loaded), run.id)
+    requests = _recorded(ctx, "profile", run.id, loaded)
     return vendor.landed_profiles(vendor.fetch(requests, replay_transport, RECORDED_POLICY))
 
 
@@ -124,5 +124,5 @@ def fetch_symbols(spark: SparkSession, root: str, run_id: int | None = None) ->
         F.lit(None).cast("timestamp").alias("to_ts"),
         "body",
     )
-    requests = _one_run(_recorded(ctx, "symbols", loaded), run.id)
+    requests = _recorded(ctx, "symbols", run.id, loaded)
     return vendor.landed_symbols(vendor.fetch(requests, replay_transport, RECORDED_POLICY))

@@ -41,6 +41,10 @@ _TASK_SCHEMA = (
     "attempt int, sent_us bigint, status int, body string, message string, loaded boolean"
 )
 
+#: A task passes its answers on once it holds so many, or bodies of so many characters.
+ANSWERS = 1000
+ANSWER_CHARACTERS = 1 << 24
+
 REQUEST_COLUMNS = ("job_run_id", "endpoint", "symbol", "from_us", "to_us")
 
 
@@ -61,13 +65,21 @@ class FetchPolicy:
     partitions: int = 8
 
 
+def _frame(attempts: list[dict]) -> pd.DataFrame:
+    frame = pd.DataFrame(attempts, columns=[f.split(" ")[0] for f in _TASK_SCHEMA.split(", ")])
+    if len(frame):
+        frame["status"] = frame["status"].astype("Int32")
+        frame["attempt"] = frame["attempt"].astype("int32")
+    return frame
+
+
 def _attempts(transport: Transport, policy: FetchPolicy):
     interval = (policy.partitions / policy.rate_per_second) if policy.rate_per_second else 0.0
 
     def run(batches):
         next_slot = 0.0
         for pdf in batches:
-            out = []
+            out, held = [], 0
             for request in pdf.to_dict("records"):
                 started = time.monotonic()
                 backoff = policy.initial_backoff_seconds
@@ -108,11 +120,11 @@ def _attempts(transport: Transport, policy: FetchPolicy):
                     if backoff > 0:
                         time.sleep(backoff)
                     backoff *= 2
-            frame = pd.DataFrame(out, columns=[f.split(" ")[0] for f in _TASK_SCHEMA.split(", ")])
-            if len(frame):
-                frame["status"] = frame["status"].astype("Int32")
-                frame["attempt"] = frame["attempt"].astype("int32")
-            yield frame
+                held += len(out[-1]["body"] or "") if out else 0
+                if held >= ANSWER_CHARACTERS or len(out) >= ANSWERS:
+                    yield _frame(out)
+                    out, held = [], 0
+            yield _frame(out)
 
     return run
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from candlekeep.operators.ledger import fold_ledger
@@ -180,3 +181,12 @@ def test_profiles_are_fetched_though_a_request_only_failed(spark, scratch_dir):
     for name, (rows, schema) in tables.items():
         spark.createDataFrame(rows, schema).write.parquet(f"{scratch_dir}/{name}.parquet")
     assert [tuple(r) for r in fetching.fetch_profiles(spark, scratch_dir).collect()] == [(1, "A", '{"ticker":"A"}')]
+
+
+def test_a_task_passes_answers_on_before_it_holds_too_many():
+    # Made-up requests, of which each is answered at once.
+    requests = pd.DataFrame({"job_run_id": 1, "endpoint": "profile", "symbol": [f"S{n}" for n in range(2 * vendor.ANSWERS + 5)]})
+    policy = vendor.FetchPolicy(rate_per_second=None)
+    frames = list(vendor._attempts(lambda request, attempt: (200, "{}", None), policy)(iter([requests])))
+    assert [len(f) for f in frames] == [vendor.ANSWERS, vendor.ANSWERS, 5]
+    assert pd.concat(frames)["symbol"].tolist() == requests["symbol"].tolist()
