@@ -216,6 +216,23 @@ def test_bodies_are_shuffled_once_and_two_bodies_of_a_run_offer_nothing(spark):
     assert [(r.symbol, r.high) for r in bars.collect()] == [("A", 2.0)]
 
 
+def test_bodies_are_not_sorted_by_the_tasks_that_read_them(spark):
+    landed = spark.createDataFrame([(1, "A", _ts("2020-01-01"), _ts("2020-01-02"), "{}")], "job_run_id long, symbol string, from_ts timestamp, to_ts timestamp, data string")
+    plan = payloads.single_candle_rows(landed)._jdf.queryExecution().executedPlan().toString()
+    read = plan.split("Exchange hashpartitioning")[1]
+    assert "Sort" not in read and "Aggregate" not in read
+
+
+def test_many_rows_of_one_run_and_symbol(spark):
+    # Made-up bodies: of many equal rows, B has one with another body and C one without any; D is landed twice.
+    body, many = '{"s":"ok"}', payloads.CROWDED_ROWS
+    rows = [(1, symbol, body) for symbol in ("A", "B", "C", None) for _ in range(many)]
+    rows += [(1, "A", body), (1, "B", '{"s":"no_data"}'), (1, "C", None), (1, None, body), (1, "D", body), (1, "D", body), (2, "A", body)]
+    landed = spark.createDataFrame(rows, "job_run_id long, symbol string, data string").selectExpr("*", "timestamp_seconds(0) from_ts", "timestamp_seconds(60) to_ts")
+    single = {(r.job_run_id, r.symbol, r.data) for r in payloads.single_candle_rows(landed).collect()}
+    assert single == {(1, "A", body), (1, None, body), (1, "D", body), (2, "A", body)}
+
+
 def test_statistics_carry_the_run_of_each_candle(spark):
     columns = "symbol string, timestamp timestamp, open float, high float, low float, close float, volume float, created timestamp, modified timestamp"
     days = [_ts(f"2020-01-0{n}") for n in (3, 1, 2)]
