@@ -218,9 +218,9 @@ def test_bodies_are_shuffled_once_and_two_bodies_of_a_run_offer_nothing(spark):
 
 def test_bodies_are_not_sorted_by_the_tasks_that_read_them(spark):
     landed = spark.createDataFrame([(1, "A", _ts("2020-01-01"), _ts("2020-01-02"), "{}")], "job_run_id long, symbol string, from_ts timestamp, to_ts timestamp, data string")
-    plan = payloads.single_candle_rows(landed)._jdf.queryExecution().executedPlan().toString()
-    read = plan.split("Exchange hashpartitioning")[1]
-    assert "Sort" not in read and "Aggregate" not in read
+    for rows in (payloads.single_candle_rows(landed), payloads.typed_profiles(landed)):
+        read = rows._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")
+        assert len(read) == 2 and "Sort" not in read[1] and "Aggregate" not in read[1]
 
 
 def test_many_rows_of_one_run_and_symbol(spark):
@@ -231,6 +231,8 @@ def test_many_rows_of_one_run_and_symbol(spark):
     landed = spark.createDataFrame(rows, "job_run_id long, symbol string, data string").selectExpr("*", "timestamp_seconds(0) from_ts", "timestamp_seconds(60) to_ts")
     single = {(r.job_run_id, r.symbol, r.data) for r in payloads.single_candle_rows(landed).collect()}
     assert single == {(1, "A", body), (1, None, body), (1, "D", body), (2, "A", body)}
+    profiles = payloads.typed_profiles(landed).collect()
+    assert sorted((r.job_run_id, r.symbol or "") for r in profiles) == [(1, ""), (1, "A"), (1, "D"), (2, "A")]
 
 
 def test_statistics_carry_the_run_of_each_candle(spark):
